@@ -43,8 +43,8 @@ def log_name(body: Column) -> Column:
                       F.lit(MISSING_NAME))
 
 
-def log_polls(body: Column) -> Column:
-    """Array of ``struct(seq, samples, time)`` for each samples array followed by a time."""
+def _pieces(body: Column) -> Column:
+    """The JSON array texts after the header, each with its JSON kind."""
     end = _header_end(body)
     rest = F.when(end > 0, body.substr(end + 1, F.length(body))).otherwise(body)
     pieces = F.split(rest, r"\]\[", -1)
@@ -52,10 +52,19 @@ def log_polls(body: Column) -> Column:
     texts = F.transform(pieces, lambda p, i: F.concat(
         F.when(i > 0, F.lit("[")).otherwise(F.lit("")), p,
         F.when(i < last, F.lit("]")).otherwise(F.lit(""))))
-    kinds = F.transform(texts, lambda t: F.struct(
+    return F.transform(texts, lambda t: F.struct(
         t.alias("text"),
         F.coalesce(F.schema_of_variant(F.try_parse_json(t)), F.lit("")).alias("kind")))
 
+
+def _polls(kinds: Column) -> Column:
+    """Array of ``struct(seq, samples, time)``: each samples array followed by a time.
+
+    ``kinds`` must be a plain column reference (not an expression), because it
+    is looked up by index inside the lambda.
+    """
+    last = F.size(kinds) - 1
+
     def is_samples(k: Column) -> Column:
         return k["kind"].startswith("ARRAY<OBJECT") | (k["kind"] == "ARRAY<VOID>")
 
@@ -87,8 +96,9 @@ def log_headers(logs: DataFrame) -> DataFrame:
 
 def log_points(logs: DataFrame) -> DataFrame:
     """``log_id, name, seq, metric_id, ts_s, value``: one row per complete sample."""
-    polls = logs.select("log_id", log_name(F.col("body")).alias("name"),
-                        F.explode(log_polls(F.col("body"))).alias("p"))
+    pieces = logs.select("log_id", log_name(F.col("body")).alias("name"),
+                         _pieces(F.col("body")).alias("_kinds"))
+    polls = pieces.select("log_id", "name", F.explode(_polls(F.col("_kinds"))).alias("p"))
     timed = polls.select("log_id", "name", F.col("p.seq").alias("seq"),
                          F.get(F.from_json(F.col("p.time"), "array<string>"), 0).alias("time_text"),
                          F.col("p.samples").alias("samples"))
