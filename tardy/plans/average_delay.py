@@ -96,3 +96,52 @@ def avg_delay_from_lines_float32(spark: SparkSession, data_dir: str) -> DataFram
     lines = read_table(spark, data_dir, "event_lines", "line_id", "stream", "batch_no", "line")
     return average_delays(decode_delay_lines(lines), DAY, value_type="float")
 
+
+
+# Reference SQL (DuckDB) for the average-delay queries, used by the tests.
+_AVG_SQL = (
+    "WITH {tagged} SELECT time_bucket(INTERVAL '{size}', ts, TIMESTAMP '{origin}') AS window_start, "
+    "replace(boro, ' ', '_') AS boro, avg(mins) AS avg_delay_min, count(*) AS events "
+    "FROM tagged WHERE delay_reject IS NULL GROUP BY ALL")
+
+
+def _avg_sql(size: str, origin: str = "1970-01-01 00:00:00", tagged: str | None = None) -> str:
+    from tardy.plans.cleaning import TAGGED_INCIDENTS_SQL
+
+    return (_AVG_SQL.replace("{tagged}", tagged or TAGGED_INCIDENTS_SQL)
+            .replace("{size}", size).replace("{origin}", origin))
+
+
+def _zero_delays_tagged() -> str:
+    from tardy.plans.cleaning import TAGGED_INCIDENTS_ZERO_DELAYS_SQL
+
+    return TAGGED_INCIDENTS_ZERO_DELAYS_SQL
+
+
+AVG_DELAY_DAILY_SQL = _avg_sql("1 day")
+AVG_DELAY_HOURLY_SQL = _avg_sql("1 hour")
+AVG_DELAY_WEEKLY_SQL = _avg_sql("7 days")
+AVG_DELAY_30_DAYS_SQL = _avg_sql("30 days")
+AVG_DELAY_30_DAYS_FROM_ORIGIN_SQL = _avg_sql("30 days", "2016-09-01 00:00:00")
+AVG_DELAY_WITH_ZERO_DELAYS_SQL = _avg_sql("1 day", tagged=_zero_delays_tagged())
+
+_DECODED_DELAYS_SQL = (
+    "WITH f AS (SELECT line_id, batch_no, regexp_split_to_array(line, '[ \\t\\n\\x0B\\f\\r]') AS p "
+    "FROM event_lines WHERE stream = 'delay'), d AS (SELECT line_id, batch_no, CASE WHEN "
+    "regexp_full_match(p[1], '-?[0-9]+') THEN TIMESTAMP '1970-01-01' + to_milliseconds("
+    "TRY_CAST(p[1] AS BIGINT)) END AS occurred_on, p[2] AS boro, CASE WHEN regexp_full_match(p[3], "
+    "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(p[3] AS DOUBLE)) THEN "
+    "TRY_CAST(p[3] AS DOUBLE) END AS delay_min FROM f) ")
+
+DECODED_DELAY_LINES_SQL = (
+    _DECODED_DELAYS_SQL + "SELECT line_id, batch_no, occurred_on, boro, delay_min FROM d WHERE "
+    "occurred_on IS NOT NULL AND boro IS NOT NULL AND boro <> '' AND delay_min IS NOT NULL")
+
+AVG_DELAY_FROM_LINES_SQL = (
+    "SELECT time_bucket(INTERVAL '1 day', occurred_on, TIMESTAMP '1970-01-01') AS window_start, "
+    "boro, avg(delay_min) AS avg_delay_min, count(*) AS events FROM (" + DECODED_DELAY_LINES_SQL
+    + ") GROUP BY ALL")
+
+AVG_DELAY_FROM_LINES_FLOAT32_SQL = AVG_DELAY_FROM_LINES_SQL.replace(
+    "avg(delay_min) AS avg_delay_min",
+    "sum(CAST(CAST(delay_min AS FLOAT) AS DOUBLE)) / count(*) AS avg_delay_min")

@@ -49,3 +49,24 @@ def bad_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines their stream's decoder rejects, kept aside for inspection."""
     return codec.bad_lines(_event_lines(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB) for the feed decoders, used by the tests.
+DECODED_REASON_LINES_SQL = (
+    "WITH f AS (SELECT line_id, batch_no, regexp_split_to_array(line, '[ \\t\\n\\x0B\\f\\r]') AS p "
+    "FROM event_lines WHERE stream = 'reason') SELECT line_id, batch_no, occurred_on, reason FROM ("
+    "SELECT line_id, batch_no, CASE WHEN regexp_full_match(p[1], '-?[0-9]+') THEN "
+    "TIMESTAMP '1970-01-01' + to_milliseconds(TRY_CAST(p[1] AS BIGINT)) END AS occurred_on, "
+    "p[2] AS reason FROM f) WHERE occurred_on IS NOT NULL AND reason IS NOT NULL AND reason <> ''")
+
+
+def _bad_lines_sql() -> str:
+    from tardy.plans.average_delay import DECODED_DELAY_LINES_SQL
+
+    return (
+        "SELECT line_id, stream, batch_no, line FROM event_lines WHERE line_id NOT IN ("
+        "SELECT line_id FROM (" + DECODED_DELAY_LINES_SQL + ") UNION ALL SELECT line_id FROM ("
+        + DECODED_REASON_LINES_SQL + "))")
+
+
+BAD_EVENT_LINES_SQL = _bad_lines_sql()

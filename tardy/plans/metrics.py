@@ -86,3 +86,34 @@ def run_throughput_series_export(spark: SparkSession, data_dir: str, out_dir: st
                                  duration: float = 60.0) -> None:
     """Write one JSON record per series in folders partitioned by metric id."""
     write_series(throughput_series_export(spark, data_dir, duration), out_dir)
+
+
+# Reference SQL (DuckDB) for the poll-based series queries, used by the tests.
+METRIC_SERIES_SQL = (
+    "WITH u AS (SELECT DISTINCT ON (poll_id) * FROM metric_polls), p AS (SELECT poll_id, source, "
+    "TRY_CAST(CASE WHEN regexp_full_match(replace(trim(polled_at), ',', '.'), "
+    "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN replace(trim(polled_at), ',', '.') "
+    "END AS DOUBLE) AS ts_s, unnest(samples) AS s FROM u) SELECT poll_id, source, s.id AS metric_id, "
+    "ts_s, TRY_CAST(s.value AS DOUBLE) AS value FROM p WHERE ts_s IS NOT NULL AND s.id IS NOT NULL "
+    "AND regexp_full_match(s.value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "AND isfinite(TRY_CAST(s.value AS DOUBLE))")
+
+SERIES_MEAN_SQL = (
+    "SELECT source, metric_id, count(*) AS points, avg(value) AS mean FROM (" + METRIC_SERIES_SQL
+    + ") GROUP BY ALL")
+
+CHANGE_POINTS_SQL = (
+    "SELECT source, metric_id, ts_s, value FROM (SELECT *, lag(value) OVER (PARTITION BY source, "
+    "metric_id ORDER BY ts_s, poll_id) AS prev, row_number() OVER (PARTITION BY source, metric_id "
+    "ORDER BY ts_s, poll_id) AS rn FROM (" + METRIC_SERIES_SQL + ")) WHERE rn = 1 OR value <> prev")
+
+CHANGE_POINTS_KEEP_LAST_SQL = (
+    "SELECT source, metric_id, ts_s, value FROM (SELECT *, lag(value) OVER (PARTITION BY source, "
+    "metric_id ORDER BY ts_s, poll_id) AS prev, row_number() OVER (PARTITION BY source, metric_id "
+    "ORDER BY ts_s, poll_id) AS rn, count(*) OVER (PARTITION BY source, metric_id) AS n FROM ("
+    + METRIC_SERIES_SQL + ")) WHERE rn = 1 OR value <> prev OR rn = n")
+
+TRIM_LEADING_ZEROS_SQL = (
+    "SELECT source, metric_id, ts_s, value FROM (SELECT *, max(CASE WHEN value <> 0 THEN 1 ELSE 0 "
+    "END) OVER (PARTITION BY source, metric_id ORDER BY ts_s, poll_id ROWS BETWEEN UNBOUNDED "
+    "PRECEDING AND CURRENT ROW) AS seen FROM (" + METRIC_SERIES_SQL + ")) WHERE seen = 1")

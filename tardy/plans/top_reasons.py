@@ -107,3 +107,34 @@ def top_reasons_from_lines(spark: SparkSession, data_dir: str, size: str = DAY)
     """Top three reasons per window and band over every valid reason feed line."""
     lines = read_table(spark, data_dir, "event_lines", "line_id", "stream", "batch_no", "line")
     return top_reasons(decode_reason_lines(lines), size)
+
+
+# Reference SQL (DuckDB) for the top-reasons queries, used by the tests.
+_BANDED_SQL = (
+    "banded AS (SELECT ts, replace(reason, ' ', '_') AS reason, 'AM' AS band FROM tagged "
+    "WHERE reason_reject IS NULL AND {tod} BETWEEN 18000000 AND 43140000 UNION ALL "
+    "SELECT ts, replace(reason, ' ', '_'), 'PM' FROM tagged WHERE reason_reject IS NULL "
+    "AND {tod} BETWEEN 43200000 AND 68400000)")
+
+_COUNTS_SQL = (
+    "counts AS (SELECT time_bucket(INTERVAL '{size}', ts, TIMESTAMP '1970-01-01') AS window_start, "
+    "band, reason, count(*) AS cnt FROM banded GROUP BY ALL)")
+
+_TOP_SQL = (
+    "SELECT window_start, band, CAST(rank AS INTEGER) AS rank, reason, cnt FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY window_start, band ORDER BY cnt DESC, reason) AS rank "
+    "FROM counts) WHERE rank <= 3")
+
+
+def _top_sql(size: str, final: str = _TOP_SQL) -> str:
+    from tardy.plans.cleaning import TAGGED_INCIDENTS_SQL, TIME_OF_DAY_MS_SQL
+
+    banded = _BANDED_SQL.replace("{tod}", TIME_OF_DAY_MS_SQL.format(ts="ts"))
+    return ("WITH " + TAGGED_INCIDENTS_SQL + ", " + banded + ", "
+            + _COUNTS_SQL.replace("{size}", size) + " " + final)
+
+
+REASON_BAND_COUNTS_SQL = _top_sql("1 day", "SELECT * FROM counts")
+TOP_REASONS_DAILY_SQL = _top_sql("1 day")
+TOP_REASONS_WEEKLY_SQL = _top_sql("7 days")
+TOP_REASONS_HOURLY_SQL = _top_sql("1 hour")
