@@ -75,3 +75,17 @@ def floor_to_day(ts: Column | str) -> Column:
 def day_label(ts: Column | str) -> Column:
     """Report label of the day, ``dd-MM-yyyy``."""
     return F.date_format(F.to_date(_col(ts)), "dd-MM-yyyy")
+
+
+def event_instant(ts: Column | str) -> Column:
+    """``TIMESTAMP`` whose internal value equals the wall-clock reading of ``ts``.
+
+    Streaming watermarks need ``TIMESTAMP``; this keeps window boundaries on
+    the wall-clock grid without consulting the session time zone.
+    """
+    return F.timestamp_millis(epoch_millis(ts))
+
+
+def wall_clock(instant: Column | str) -> Column:
+    """Inverse of :func:`event_instant`: back to ``TIMESTAMP_NTZ``."""
+    return from_epoch_millis(F.unix_millis(_col(instant)))
