@@ -43,3 +43,22 @@ def bands_side_by_side(lists: DataFrame, by: str = "window_start", band: str = "
     aggs = [F.coalesce(F.first(F.when(F.col(band) == n, F.col(ranking)), ignorenulls=True), empty)
             .alias(n.lower()) for n in names]
     return lists.groupBy(by).agg(*aggs)
+
+
+def rankings_by_window(top: DataFrame, by: str = "window_start", band: str = "band",
+                       key: str = "reason", count: str = "cnt",
+                       names: tuple[str, str] = ("AM", "PM")) -> DataFrame:
+    """One row per window with each band's ranking as its own array, from :func:`top_n` rows.
+
+    A single aggregate per window gathers at most n entries per band, and the
+    per-band arrays are cut from it, so no second shuffle or join is needed.
+    """
+    gathered = top.groupBy(by).agg(
+        F.array_sort(F.collect_list(F.struct(band, "rank", key, count))).alias("_r"))
+
+    def of_band(name: str):
+        return lambda r: r[band] == name
+
+    cols = [F.transform(F.filter("_r", of_band(n)), lambda r: F.struct(
+        r[key].alias(key), r[count].alias(count))).alias(n.lower()) for n in names]
+    return gathered.select(by, *cols)

@@ -14,8 +14,8 @@ from tardy.functions.timefn import epoch_millis
 from tardy.operators import reconcile as rec
 from tardy.operators.render import top_report_lines
 from tardy.plans.average_delay import average_delays
-from tardy.plans.top_reasons import GROUP, side_by_side, top_reasons
-from tardy.operators.ranking import bands_side_by_side, ranked_lists
+from tardy.plans.top_reasons import side_by_side, top_reasons
+from tardy.operators.ranking import rankings_by_window
 from tardy.sources.feed import decode_reason_lines
 from tardy.sources.tables import read_table
 from tardy.streaming import lateness
@@ -68,7 +68,7 @@ def reconcile_stream_with_batch(spark: SparkSession, data_dir: str) -> DataFrame
     lines = _lines(spark, data_dir)
     expected = top_report_lines(side_by_side(decode_reason_lines(lines)))
     streamed = top_reasons(lateness.counted_reason_events(lines, DAY), DAY)
-    actual = top_report_lines(bands_side_by_side(ranked_lists(streamed, GROUP)))
+    actual = top_report_lines(rankings_by_window(streamed))
     files = _as_report_file(expected, rec.EXPECTED).unionByName(_as_report_file(actual, rec.ACTUAL))
     found = rec.reconcile(rec.parse_report_lines(files))
     return found.select("finding", "row_key", "grp", "key", "expected_value", "actual_value")

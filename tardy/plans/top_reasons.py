@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tardy.operators import cleaning as clean_ops
 from tardy.operators.bands import DEFAULT_BANDS, filter_time_of_day
 from tardy.operators.bands import tag_bands as tag_band_rows
-from tardy.operators.ranking import bands_side_by_side, ranked_lists, top_n
+from tardy.operators.ranking import ranked_lists, rankings_by_window, top_n
 from tardy.operators.render import top_report_lines
 from tardy.operators.windows import windowed_count
 from tardy.sources.feed import decode_reason_lines
@@ -42,7 +42,7 @@ def top_reasons(events: DataFrame, size: str = DAY, n: int = 3, bands=DEFAULT_BA
 
 def side_by_side(events: DataFrame, size: str = DAY, n: int = 3) -> DataFrame:
     """``window_start, am, pm``: both bands' rankings in one row per window."""
-    return bands_side_by_side(ranked_lists(top_reasons(events, size, n), GROUP))
+    return rankings_by_window(top_reasons(events, size, n))
 
 
 def am_band_events(spark: SparkSession, data_dir: str, start: str = "05:00:00.000",
@@ -98,7 +98,7 @@ def run_top_reasons_report(spark: SparkSession, data_dir: str, out_dir: str,
     cleaned = cleaned_reasons(spark, data_dir)
     ranked = top_reasons(cleaned.events, size)
     write_table(ranked, f"{out_dir}/rankings")
-    lines = top_report_lines(bands_side_by_side(ranked_lists(ranked, GROUP)))
+    lines = top_report_lines(rankings_by_window(ranked))
     write_lines(lines, f"{out_dir}/lines", order_by=("window_start",))
     write_table(cleaned.rejected, f"{out_dir}/rejected")
 
