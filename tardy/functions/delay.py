@@ -45,22 +45,31 @@ def _number_value(token: Column) -> Column:
 
 
 def delay_minutes(text: Column | str) -> Column:
-    """Minutes stated by delay text under rules 1 and 3 (end times are not handled here)."""
+    """Minutes stated by delay text under rules 1 and 3 (end times are not handled here).
+
+    One pass over the tokens folds (sum, count, failed); the sum runs left to
+    right, as the rules state it.  An ``h`` in a token can only sit in its
+    trailing text, since the number part is digits, points and slashes.
+    """
     t = _col(text)
-    pattern = F.lit(NUMBER_TOKEN)
-    numbers = F.regexp_extract_all(t, pattern, 1)
-    tails = F.regexp_extract_all(t, pattern, 2)
-    values = F.zip_with(
-        numbers, tails,
-        lambda n, tail: _number_value(n) * F.when(tail.rlike("[hH]"), F.lit(60.0)).otherwise(F.lit(1.0)))
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    count = F.size(values)
+    tokens = F.regexp_extract_all(t, F.lit(NUMBER_TOKEN), 0)
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"), F.lit(False).alias("failed"))
+
+    def step(acc: Column, token: Column) -> Column:
+        number = F.regexp_extract(token, r"^[0-9]+(?:[./][0-9]+)*", 0)
+        value = _number_value(number) * F.when(token.rlike("[hH]"), F.lit(60.0)).otherwise(F.lit(1.0))
+        return F.struct((acc["total"] + F.coalesce(value, F.lit(0.0))).alias("total"),
+                        (acc["n"] + 1).alias("n"), (acc["failed"] | value.isNull()).alias("failed"))
+
+    def finish(acc: Column) -> Column:
+        return (F.when(acc["failed"], F.lit(None).cast("double"))
+                 .when(acc["n"] == 0, F.lit(0.0))
+                 .when(t.rlike("[-/]"), acc["total"] / acc["n"])
+                 .otherwise(acc["total"]))
+
     return (F.when(t.isNull(), F.lit(None).cast("double"))
              .when(t.rlike("^[0-9]+$"), t.try_cast("double"))
-             .when(F.exists(values, lambda v: v.isNull()), F.lit(None).cast("double"))
-             .when(count == 0, F.lit(0.0))
-             .when(t.rlike("[-/]"), total / count)
-             .otherwise(total))
+             .otherwise(F.aggregate(tokens, start, step, finish)))
 
 
 def delay_until(text: Column | str, event_time: Column | str) -> Column:

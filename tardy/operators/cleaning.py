@@ -116,4 +116,6 @@ def outcomes(raw: DataFrame, end_times: bool = True, skip_empty: bool = True) ->
     r_reason = reason_reject(F.col("reason"), F.col("event_time"))
     per_mode = F.array(F.struct(F.lit(DELAY_MODE).alias("mode"), d_reason.alias("reject_reason")),
                        F.struct(F.lit(REASON_MODE).alias("mode"), r_reason.alias("reject_reason")))
-    return base.select("*", F.inline(per_mode))
+    # inline_outer: a plain inline would get an inferred size() filter pushed below this
+    # projection, evaluating the delay rules a second time.
+    return base.select("*", F.inline_outer(per_mode))

@@ -90,15 +90,28 @@ def parse_report_lines(lines: DataFrame, sep: str = ",",
             "array<struct<gseq:int,grp:string,fields:int>>")).alias("malformed"))
 
 
+def unnest(df: DataFrame, keep: list[str], array: str) -> DataFrame:
+    """One row per element of a computed array column, fields flattened.
+
+    ``explode_outer`` is used on purpose: for ``explode`` Spark infers a
+    ``size(array) > 0`` filter and pushes it below the projection that builds
+    the array, where the whole array expression would be evaluated again for
+    every element.  The null rows of empty arrays are dropped after the
+    generator instead.
+    """
+    return (df.select(*keep, F.explode_outer(array).alias("_e"))
+            .filter(F.col("_e").isNotNull()).select(*keep, "_e.*"))
+
+
 def report_pairs(parsed: DataFrame) -> DataFrame:
     """One row per key/value pair of a well-formed group."""
-    return parsed.select("pair_id", "side", "line_no", "row_key", F.inline("pairs")).select(
+    return unnest(parsed, ["pair_id", "side", "line_no", "row_key"], "pairs").select(
         "pair_id", "side", "line_no", "pos", "row_key", "grp", "key", "value")
 
 
 def malformed_groups(parsed: DataFrame) -> DataFrame:
     """One row per group with an odd number of fields."""
-    return parsed.select("pair_id", "side", "line_no", "row_key", F.inline("malformed")).select(
+    return unnest(parsed, ["pair_id", "side", "line_no", "row_key"], "malformed").select(
         "pair_id", "side", "line_no", "row_key", "grp", "fields")
 
 
@@ -187,7 +200,8 @@ def row_findings(rows: DataFrame, tol: float = 1e-9) -> DataFrame:
     found = (F.when(F.col("a_lines") == 0, F.array(_finding("missing_row")))
               .when(F.col("e_lines") == 0, F.array(_finding("extra_row")))
               .otherwise(common))
-    return rows.select("pair_id", "row_key", F.inline(found))
+    return unnest(rows.select("pair_id", "row_key", found.alias("_found")), ["pair_id", "row_key"],
+                  "_found")
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:

@@ -43,11 +43,19 @@ def log_name(body: Column) -> Column:
                       F.lit(MISSING_NAME))
 
 
-def _pieces(body: Column) -> Column:
-    """The JSON array texts after the header, each with its JSON kind."""
+def _split_arrays(body: Column) -> Column:
+    """The text after the header, cut at every ``][``."""
     end = _header_end(body)
     rest = F.when(end > 0, body.substr(end + 1, F.length(body))).otherwise(body)
-    pieces = F.split(rest, r"\]\[", -1)
+    return F.split(rest, r"\]\[", -1)
+
+
+def _pieces(pieces: Column) -> Column:
+    """Each cut piece as JSON array text, with its JSON kind.
+
+    ``pieces`` must be a plain column reference: it is used inside the lambda,
+    where an expression would be re-evaluated for every element.
+    """
     last = F.size(pieces) - 1
     texts = F.transform(pieces, lambda p, i: F.concat(
         F.when(i > 0, F.lit("[")).otherwise(F.lit("")), p,
@@ -96,15 +104,17 @@ def log_headers(logs: DataFrame) -> DataFrame:
 
 def log_points(logs: DataFrame) -> DataFrame:
     """``log_id, name, seq, metric_id, ts_s, value``: one row per complete sample."""
-    pieces = logs.select("log_id", log_name(F.col("body")).alias("name"),
-                         _pieces(F.col("body")).alias("_kinds"))
-    polls = pieces.select("log_id", "name", F.explode(_polls(F.col("_kinds"))).alias("p"))
+    cut = logs.select("log_id", log_name(F.col("body")).alias("name"),
+                      _split_arrays(F.col("body")).alias("_cut"))
+    pieces = cut.select("log_id", "name", _pieces(F.col("_cut")).alias("_kinds"))
+    polls = (pieces.select("log_id", "name", F.explode_outer(_polls(F.col("_kinds"))).alias("p"))
+             .filter(F.col("p").isNotNull()))
     timed = polls.select("log_id", "name", F.col("p.seq").alias("seq"),
                          F.get(F.from_json(F.col("p.time"), "array<string>"), 0).alias("time_text"),
                          F.col("p.samples").alias("samples"))
     points = timed.select("log_id", "name", "seq", poll_time(F.col("time_text")).alias("ts_s"),
-                          F.explode(sample_points(F.col("samples"))).alias("s"))
-    return points.filter(F.col("ts_s").isNotNull()).select(
+                          F.explode_outer(sample_points(F.col("samples"))).alias("s"))
+    return points.filter(F.col("ts_s").isNotNull() & F.col("s").isNotNull()).select(
         "log_id", "name", "seq", F.col("s.metric_id").alias("metric_id"), "ts_s",
         F.col("s.value").alias("value"))
 
