@@ -58,7 +58,9 @@ def tag_delay_rows(raw: DataFrame, id_col: str = "report_id", end_times: bool =
     ts = parse_event_time(F.col("occurred_on"))
     tagged = raw.withColumn("event_time", ts)
     minutes = delay_of(F.col("delay_text"), F.col("event_time"), end_times, skip_empty)
-    tagged = tagged.withColumn("delay_min", minutes)
+    # Computing the minutes inside a one-element generator keeps later filters on them
+    # above it, so the delay rules run once per row instead of once more in a pushed filter.
+    tagged = tagged.select("*", F.inline_outer(F.array(F.struct(minutes.alias("delay_min")))))
     return tagged.withColumn("reject_reason", delay_reject(
         F.col("boro"), F.col("event_time"), F.col("delay_text"), F.col("delay_min"), skip_empty))
 
