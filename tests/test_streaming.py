@@ -46,3 +46,22 @@ def test_stream_replay_with_restart_equals_batch(spark, scratch):
     assert got == [("2024-01-01", "A", 10.0, 1), ("2024-01-02", "A", 30.0, 2)]
     text = sorted(r.value for r in spark.read.text(f"{out}/lines").collect())
     assert text == ["01-01-2024,A,10.0", "02-01-2024,A,30.0"]
+
+
+def test_top_reasons_stream_equals_batch(spark, scratch):
+    # Made-up reason feed: 1 January morning and afternoon, then a line for 1 January that
+    # arrives after 2 January has moved the watermark, then the closing line.
+    rows = [(1, "reason", 1, "1704096000000 a"), (2, "reason", 1, "1704099600000 b"),
+            (3, "reason", 2, "1704117600000 a"), (4, "reason", 2, "1704186000000 c"),
+            (5, "reason", 3, "1704100000000 b"), (6, "reason", 3, "1704186000001 c")]
+    closing = jobs.closing_line(__import__("datetime").datetime(2024, 1, 2, 9), 86400, "reason")
+    lines = _lines(spark, rows + [(7, "reason", 4, closing)])
+    source, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    jobs.stage_replay(lines, source)
+    jobs.start_top_reasons_stream(spark, source, out, ckpt).awaitTermination()
+    got = sorted((str(r.window_start.date()), r.band, r.rank, r.reason, r.cnt)
+                 for r in spark.read.parquet(*glob.glob(f"{out}/rows/batch=*")).collect())
+    assert got == [("2024-01-01", "AM", 1, "a", 1), ("2024-01-01", "AM", 2, "b", 1),
+                   ("2024-01-01", "PM", 1, "a", 1), ("2024-01-02", "AM", 1, "c", 2)]
+    late = [r.line_id for r in lateness.late_lines(_lines(spark, rows)).collect()]
+    assert late == [5]
