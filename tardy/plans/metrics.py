@@ -117,3 +117,16 @@ TRIM_LEADING_ZEROS_SQL = (
     "SELECT source, metric_id, ts_s, value FROM (SELECT *, max(CASE WHEN value <> 0 THEN 1 ELSE 0 "
     "END) OVER (PARTITION BY source, metric_id ORDER BY ts_s, poll_id ROWS BETWEEN UNBOUNDED "
     "PRECEDING AND CURRENT ROW) AS seen FROM (" + METRIC_SERIES_SQL + ")) WHERE seen = 1")
+
+REBASE_TIME_SQL = (
+    "SELECT source, metric_id, ts_s - min(ts_s) OVER (PARTITION BY source, metric_id) AS t, value "
+    "FROM (" + CHANGE_POINTS_KEEP_LAST_SQL + ")")
+
+EXTEND_SERIES_SQL = (
+    "WITH r AS (SELECT *, row_number() OVER (PARTITION BY source, metric_id ORDER BY ts_s DESC, "
+    "poll_id DESC) AS back FROM (SELECT source, metric_id, poll_id, ts_s, ts_s - min(ts_s) OVER ("
+    "PARTITION BY source, metric_id) AS t, value FROM (" + CHANGE_POINTS_KEEP_LAST_SQL.replace(
+        "SELECT source, metric_id, ts_s, value FROM (SELECT *,",
+        "SELECT source, metric_id, poll_id, ts_s, value FROM (SELECT *,", 1) + "))) "
+    "SELECT source, metric_id, t, value FROM r UNION ALL SELECT source, metric_id, 60.0, value "
+    "FROM r WHERE back = 1 AND t < 60.0")

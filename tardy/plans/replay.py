@@ -119,3 +119,15 @@ def _delays_sql() -> str:
 
 AVG_DELAY_STREAM_SQL = _stream_avg_sql("1 day")
 AVG_DELAY_STREAM_30_DAYS_SQL = _stream_avg_sql("30 days")
+
+
+def _stream_top_sql(size: str) -> str:
+    from tardy.plans.top_reasons import _ranked_lines_sql
+
+    events = (_LATE_SQL.replace("{size}", size).rstrip() + ", ev AS (SELECT occurred_on, label AS "
+              "reason FROM x WHERE NOT late AND stream = 'reason')")
+    return _ranked_lines_sql(events, size)
+
+
+TOP_REASONS_STREAM_SQL = _stream_top_sql("1 day")
+TOP_REASONS_STREAM_WEEKLY_SQL = _stream_top_sql("7 days")

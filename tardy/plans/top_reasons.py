@@ -138,3 +138,39 @@ REASON_BAND_COUNTS_SQL = _top_sql("1 day", "SELECT * FROM counts")
 TOP_REASONS_DAILY_SQL = _top_sql("1 day")
 TOP_REASONS_WEEKLY_SQL = _top_sql("7 days")
 TOP_REASONS_HOURLY_SQL = _top_sql("1 hour")
+
+
+def _banded_events_sql(final: str) -> str:
+    from tardy.plans.cleaning import TAGGED_INCIDENTS_SQL, TIME_OF_DAY_MS_SQL
+
+    tod = TIME_OF_DAY_MS_SQL.format(ts="ts")
+    return ("WITH " + TAGGED_INCIDENTS_SQL + ", kept AS (SELECT report_id, ts AS occurred_on, "
+            "replace(reason, ' ', '_') AS reason, " + tod + " AS tod FROM tagged WHERE "
+            "reason_reject IS NULL) " + final)
+
+
+AM_BAND_EVENTS_SQL = _banded_events_sql(
+    "SELECT report_id, occurred_on, reason FROM kept WHERE tod BETWEEN 18000000 AND 43140000")
+
+TAG_BANDS_SQL = _banded_events_sql(
+    "SELECT report_id, occurred_on, reason, 'AM' AS band FROM kept WHERE tod BETWEEN 18000000 "
+    "AND 43140000 UNION ALL SELECT report_id, occurred_on, reason, 'PM' FROM kept WHERE tod "
+    "BETWEEN 43200000 AND 68400000")
+
+
+def _ranked_lines_sql(events: str, size: str) -> str:
+    """Top three per window and band over a CTE ``ev(occurred_on, reason)``."""
+    tod = "(epoch_ms(occurred_on) - epoch_ms(date_trunc('day', occurred_on)))"
+    return (events + ", banded AS (SELECT occurred_on AS ts, reason, 'AM' AS band FROM ev WHERE "
+            + tod + " BETWEEN 18000000 AND 43140000 UNION ALL SELECT occurred_on, reason, 'PM' "
+            "FROM ev WHERE " + tod + " BETWEEN 43200000 AND 68400000), "
+            + _COUNTS_SQL.replace("{size}", size) + " " + _TOP_SQL)
+
+
+def _from_lines_sql() -> str:
+    from tardy.plans.feed import DECODED_REASON_LINES_SQL
+
+    return _ranked_lines_sql("WITH ev AS (" + DECODED_REASON_LINES_SQL + ")", "1 day")
+
+
+TOP_REASONS_FROM_LINES_SQL = _from_lines_sql()
