@@ -130,3 +130,35 @@ EXTEND_SERIES_SQL = (
         "SELECT source, metric_id, poll_id, ts_s, value FROM (SELECT *,", 1) + "))) "
     "SELECT source, metric_id, t, value FROM r UNION ALL SELECT source, metric_id, 60.0, value "
     "FROM r WHERE back = 1 AND t < 60.0")
+
+# Reference SQL (DuckDB) for the raw log queries, with DuckDB's own JSON reader.
+_NUMBER = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+_LOGS_SQL = (
+    "b AS (SELECT log_id, file_name, body, position('}[' IN body) AS he FROM metric_logs), "
+    "h AS (SELECT *, CASE WHEN he > 0 THEN substr(body, 1, he) END AS header, CASE WHEN he > 0 "
+    "THEN substr(body, he + 1) ELSE body END AS rest FROM b), "
+    "named AS (SELECT *, coalesce(CASE WHEN header IS NOT NULL AND json_valid(header) THEN CASE "
+    "WHEN json_type(header) = 'OBJECT' AND json_type(header, '$.name') = 'VARCHAR' THEN "
+    "json_extract_string(header, '$.name') END END, 'missing') AS name FROM h)")
+
+METRIC_LOG_HEADERS_SQL = "WITH " + _LOGS_SQL + " SELECT log_id, file_name, name FROM named"
+
+METRIC_LOG_POINTS_SQL = (
+    "WITH " + _LOGS_SQL + ", pieces AS (SELECT log_id, name, string_split(rest, '][') AS p "
+    "FROM named), texts AS (SELECT log_id, name, i, CASE WHEN i > 1 THEN '[' ELSE '' END || p[i] "
+    "|| CASE WHEN i < len(p) THEN ']' ELSE '' END AS t FROM (SELECT *, unnest(generate_series(1, "
+    "len(p))) AS i FROM pieces)), kinds AS (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = "
+    "'ARRAY' AND (json_array_length(t) = 0 OR list_bool_and(list_transform(json_extract(t, "
+    "'$[*]'), lambda x: json_type(x) = 'OBJECT'))) ELSE false END AS is_samples, CASE WHEN "
+    "json_valid(t) THEN json_type(t) = 'ARRAY' AND json_array_length(t) = 1 AND json_type(t, "
+    "'$[0]') = 'VARCHAR' ELSE false END AS is_time FROM texts), polls AS (SELECT k.log_id, "
+    "k.name, k.t AS samples, n.t AS time_text, row_number() OVER (PARTITION BY k.log_id ORDER BY "
+    "k.i) - 1 AS seq FROM kinds k JOIN kinds n ON n.log_id = k.log_id AND n.i = k.i + 1 WHERE "
+    "k.is_samples AND n.is_time), points AS (SELECT log_id, name, CAST(seq AS INTEGER) AS seq, "
+    "unnest(json_extract(samples, '$[*]')) AS x, replace(trim(json_extract_string(time_text, "
+    "'$[0]')), ',', '.') AS tt FROM polls) SELECT log_id, name, seq, json_extract_string(x, "
+    "'$.id') AS metric_id, CAST(tt AS DOUBLE) AS ts_s, CAST(json_extract_string(x, '$.value') "
+    "AS DOUBLE) AS value FROM points WHERE regexp_full_match(tt, " + _NUMBER + ") AND "
+    "json_type(x, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(x, '$.value'), "
+    + _NUMBER + ")")
