@@ -145,3 +145,7 @@ AVG_DELAY_FROM_LINES_SQL = (
 AVG_DELAY_FROM_LINES_FLOAT32_SQL = AVG_DELAY_FROM_LINES_SQL.replace(
     "avg(delay_min) AS avg_delay_min",
     "sum(CAST(CAST(delay_min AS FLOAT) AS DOUBLE)) / count(*) AS avg_delay_min")
+
+AVG_DELAY_PAIRS_SQL = (
+    "SELECT window_start, list(struct_pack(boro := boro, avg_delay_min := avg_delay_min) ORDER BY "
+    "boro) AS pairs FROM (" + AVG_DELAY_DAILY_SQL + ") GROUP BY window_start")

@@ -174,3 +174,19 @@ def _from_lines_sql() -> str:
 
 
 TOP_REASONS_FROM_LINES_SQL = _from_lines_sql()
+
+TOP_REASONS_LISTS_SQL = (
+    "SELECT window_start, band, list(struct_pack(reason := reason, cnt := cnt) ORDER BY rank) "
+    "AS ranking FROM (" + TOP_REASONS_DAILY_SQL + ") GROUP BY window_start, band")
+
+TOP_REASONS_BY_WINDOW_SQL = (
+    "SELECT window_start, coalesce(list(struct_pack(reason := reason, cnt := cnt) ORDER BY rank) "
+    "FILTER (WHERE band = 'AM'), []) AS am, coalesce(list(struct_pack(reason := reason, cnt := "
+    "cnt) ORDER BY rank) FILTER (WHERE band = 'PM'), []) AS pm FROM (" + TOP_REASONS_DAILY_SQL
+    + ") GROUP BY window_start")
+
+TOP_REASONS_REPORT_LINES_SQL = (
+    "SELECT window_start, strftime(window_start, '%d-%m-%Y') || ',AM' || coalesce(',' || "
+    "string_agg(reason || ',' || cnt, ',' ORDER BY rank) FILTER (WHERE band = 'AM'), '') || "
+    "',PM,' || coalesce(string_agg(reason || ',' || cnt, ',' ORDER BY rank) FILTER (WHERE band = "
+    "'PM'), '') AS line FROM (" + TOP_REASONS_DAILY_SQL + ") GROUP BY window_start")
