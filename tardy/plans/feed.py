@@ -70,3 +70,13 @@ def _bad_lines_sql() -> str:
 
 
 BAD_EVENT_LINES_SQL = _bad_lines_sql()
+
+
+def _reason_lines_sql() -> str:
+    from tardy.plans.cleaning import CLEAN_REASON_EVENTS_SQL
+
+    return ("SELECT report_id, CAST(epoch_ms(occurred_on) AS VARCHAR) || ' ' || reason AS line "
+            "FROM (" + CLEAN_REASON_EVENTS_SQL + ")")
+
+
+FEED_REASON_LINES_SQL = _reason_lines_sql()

@@ -162,3 +162,16 @@ METRIC_LOG_POINTS_SQL = (
     "AS DOUBLE) AS value FROM points WHERE regexp_full_match(tt, " + _NUMBER + ") AND "
     "json_type(x, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(x, '$.value'), "
     + _NUMBER + ")")
+
+THROUGHPUT_SERIES_EXPORT_SQL = (
+    "WITH p AS (" + METRIC_LOG_POINTS_SQL + "), w AS (SELECT *, lag(value) OVER s AS prev, "
+    "row_number() OVER s AS rn, count(*) OVER (PARTITION BY log_id, metric_id) AS n, "
+    "first_value(ts_s) OVER s AS t0 FROM p WINDOW s AS (PARTITION BY log_id, metric_id ORDER BY "
+    "seq, ts_s, value)), kept AS (SELECT log_id, metric_id, seq, ts_s, ts_s - t0 AS t, value FROM "
+    "w WHERE rn = 1 OR value <> prev OR rn = n), g AS (SELECT log_id, any_value(name) AS name, "
+    "metric_id, avg(value) AS mean FROM p GROUP BY log_id, metric_id), a AS (SELECT log_id, "
+    "metric_id, list(struct_pack(t := t, value := value) ORDER BY seq, ts_s, value) AS pts, "
+    "arg_max(t, (seq, ts_s, value)) AS last_t, arg_max(value, (seq, ts_s, value)) AS last_v FROM "
+    "kept GROUP BY log_id, metric_id) SELECT a.log_id, g.name, a.metric_id, g.mean, CASE WHEN "
+    "last_t < 60.0 THEN list_append(pts, struct_pack(t := 60.0, value := last_v)) ELSE pts END "
+    "AS points FROM a JOIN g USING (log_id, metric_id)")

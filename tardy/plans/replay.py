@@ -131,3 +131,21 @@ def _stream_top_sql(size: str) -> str:
 
 TOP_REASONS_STREAM_SQL = _stream_top_sql("1 day")
 TOP_REASONS_STREAM_WEEKLY_SQL = _stream_top_sql("7 days")
+
+
+def _stream_vs_batch_sql() -> str:
+    from tardy.plans.reconcile import _PARSED_SQL
+    from tardy.plans.top_reasons import TOP_REASONS_FROM_LINES_SQL, render_top_lines_sql
+
+    files = ("files AS (SELECT 0 AS pair_id, 'expected' AS side, 'q2' AS report, "
+             "epoch_ms(window_start) AS line_no, line FROM (" + render_top_lines_sql(
+                 TOP_REASONS_FROM_LINES_SQL) + ") UNION ALL SELECT 0, 'actual', 'q2', "
+             "epoch_ms(window_start), line FROM (" + render_top_lines_sql(TOP_REASONS_STREAM_SQL)
+             + ")), ")
+    parsed = _PARSED_SQL.replace("FROM report_lines", "FROM files")
+    return ("WITH " + files + parsed + " SELECT finding, row_key, CAST(grp AS VARCHAR) AS grp, "
+            "CAST(key AS VARCHAR) AS key, CAST(expected_value AS VARCHAR) AS expected_value, "
+            "CAST(actual_value AS VARCHAR) AS actual_value FROM findings")
+
+
+RECONCILE_STREAM_WITH_BATCH_SQL = _stream_vs_batch_sql()

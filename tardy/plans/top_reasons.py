@@ -185,8 +185,13 @@ TOP_REASONS_BY_WINDOW_SQL = (
     "cnt) ORDER BY rank) FILTER (WHERE band = 'PM'), []) AS pm FROM (" + TOP_REASONS_DAILY_SQL
     + ") GROUP BY window_start")
 
-TOP_REASONS_REPORT_LINES_SQL = (
-    "SELECT window_start, strftime(window_start, '%d-%m-%Y') || ',AM' || coalesce(',' || "
-    "string_agg(reason || ',' || cnt, ',' ORDER BY rank) FILTER (WHERE band = 'AM'), '') || "
-    "',PM,' || coalesce(string_agg(reason || ',' || cnt, ',' ORDER BY rank) FILTER (WHERE band = "
-    "'PM'), '') AS line FROM (" + TOP_REASONS_DAILY_SQL + ") GROUP BY window_start")
+def render_top_lines_sql(ranked_sql: str) -> str:
+    """Report lines ``window_start, line`` over SQL returning top-N rows."""
+    return (
+        "SELECT window_start, strftime(window_start, '%d-%m-%Y') || ',AM' || coalesce(',' || "
+        "string_agg(reason || ',' || cnt, ',' ORDER BY rank) FILTER (WHERE band = 'AM'), '') || "
+        "',PM,' || coalesce(string_agg(reason || ',' || cnt, ',' ORDER BY rank) FILTER (WHERE "
+        "band = 'PM'), '') AS line FROM (" + ranked_sql + ") GROUP BY window_start")
+
+
+TOP_REASONS_REPORT_LINES_SQL = render_top_lines_sql(TOP_REASONS_DAILY_SQL)
