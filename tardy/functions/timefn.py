@@ -77,6 +77,18 @@ def day_label(ts: Column | str) -> Column:
     return F.date_format(F.to_date(_col(ts)), "dd-MM-yyyy")
 
 
+def format_ts(ts: Column | str, day: bool = True) -> Column:
+    """``dd-MM-yyyy``, or ``dd-MM-yyyy HH:mm:ss`` with ``day=False``, of a ``TIMESTAMP_NTZ``."""
+    if day:
+        return day_label(ts)
+    t = _col(ts)
+    # date_format with a time pattern would pass through the session zone; hour, minute and
+    # second read the wall-clock fields directly.
+    clock = F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0")
+                               for part in (F.hour(t), F.minute(t), F.second(t))])
+    return F.concat_ws(" ", day_label(t), clock)
+
+
 def event_instant(ts: Column | str) -> Column:
     """``TIMESTAMP`` whose internal value equals the wall-clock reading of ``ts``.
 

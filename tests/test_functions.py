@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tardy.functions.delay import delay_minutes, delay_until
 from tardy.functions.labels import normalize_label
-from tardy.functions.timefn import day_label, epoch_millis, from_epoch_millis, parse_event_time
+from tardy.functions.timefn import (day_label, epoch_millis, format_ts, from_epoch_millis,
+                                    parse_event_time)
 from tardy.operators.bands import tag_bands
 from tardy.operators.cleaning import delay_of
 
@@ -68,6 +69,8 @@ def test_epoch_round_trip_is_zone_free(spark):
                     day_label(from_epoch_millis("ms")).alias("label")).collect()
     assert [r.back for r in out] == [r.ms for r in out]
     assert out[0].label == "13-03-2016"
+    stamp = df.select(format_ts(from_epoch_millis("ms"), day=False).alias("s")).first().s
+    assert stamp == "13-03-2016 02:30:00"
 
 
 def test_normalize_label_keeps_everything_but_spaces(spark):

@@ -11,6 +11,7 @@ def _files(spark, rows):
         "pair_id long, side string, report string, line_no long, line string")
 
 
+# Report files made up for the test.
 EXAMPLE = [
     (1, "expected", "q2", 1, "01-01-2024,AM,a,3,b,2,,PM,c,1,"),
     (1, "expected", "q2", 2, "02-01-2024,AM,a,1,,PM,"),

@@ -6,6 +6,7 @@ import pandas as pd
 
 from tardy.plans import average_delay, cleaning, top_reasons
 
+# Incident rows made up for the test, including odd ones (empty area, bad delay, repeats).
 RAW = [
     (1001, "Heavy Traffic", "2024-01-01T07:45:00.000", "Staten Island", "10-15 min"),
     (1002, "Other", "2024-01-01T08:00:00.000", "Staten Island", "1/2 hour"),
