@@ -23,6 +23,11 @@ from tardy.functions.timefn import time_of_day_ms
 
 # A number (digits, optionally joined by `.` or `/` to more digits) and its trailing text.
 NUMBER_TOKEN = r"([0-9]+(?:[./][0-9]+)*)([^0-9]*)"
+# Common shapes read without the token fold; each gives what the general rules give.
+# "46-60 Min": two integers around a hyphen, no hours; the hyphen makes it a mean.
+RANGE_SHAPE = r"^([0-9]+)-([0-9]+)( [^0-9hH./-]*)?$"
+# "38 MINS": one integer, then text with no digit, point, slash, hyphen or hour mark.
+SINGLE_SHAPE = r"^([0-9]+)[^0-9hH./-]+$"
 # Lower-cased end-time text: a 12-hour clock time with no blank before am/pm.
 END_TIME_PATTERN = r"^[^0-9m]*(1[0-2]|0?[1-9]):([0-5]?[0-9])([ap])m"
 
@@ -67,8 +72,12 @@ def delay_minutes(text: Column | str) -> Column:
                  .when(t.rlike("[-/]"), acc["total"] / acc["n"])
                  .otherwise(acc["total"]))
 
+    low = F.regexp_extract(t, RANGE_SHAPE, 1).try_cast("double")
+    high = F.regexp_extract(t, RANGE_SHAPE, 2).try_cast("double")
     return (F.when(t.isNull(), F.lit(None).cast("double"))
              .when(t.rlike("^[0-9]+$"), t.try_cast("double"))
+             .when(t.rlike(RANGE_SHAPE), (low + high) / 2)
+             .when(t.rlike(SINGLE_SHAPE), F.regexp_extract(t, SINGLE_SHAPE, 1).try_cast("double"))
              .otherwise(F.aggregate(tokens, start, step, finish)))
 
 
