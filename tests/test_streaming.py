@@ -65,3 +65,33 @@ def test_top_reasons_stream_equals_batch(spark, scratch):
                    ("2024-01-01", "PM", 1, "a", 1), ("2024-01-02", "AM", 1, "c", 2)]
     late = [r.line_id for r in lateness.late_lines(_lines(spark, rows)).collect()]
     assert late == [5]
+
+
+def test_real_feed_slice_streams_like_the_batch_rule(spark, data_root, scratch):
+    from tardy.plans.top_reasons import top_reasons
+    from tardy.sources.feed import decode_feed_lines
+    from tardy.sources.tables import read_table
+
+    feed = read_table(spark, f"{data_root}/sf0.01", "event_lines").filter(F.col("batch_no") <= 12)
+    last = decode_feed_lines(feed).filter("valid").agg(F.max("occurred_on")).first()[0]
+    closing = spark.createDataFrame(
+        [(-1, "delay", 13, jobs.closing_line(last, 86400, "delay")),
+         (-2, "reason", 13, jobs.closing_line(last, 86400, "reason"))],
+        "line_id long, stream string, batch_no long, line string")
+    source = f"{scratch}/feed"
+    jobs.stage_replay(feed.unionByName(closing), source)
+    jobs.start_avg_delay_stream(spark, source, f"{scratch}/avg", f"{scratch}/ck1").awaitTermination()
+    jobs.start_top_reasons_stream(spark, source, f"{scratch}/top", f"{scratch}/ck2").awaitTermination()
+    streamed_avg = spark.read.parquet(*glob.glob(f"{scratch}/avg/rows/batch=*"))
+    streamed_top = spark.read.parquet(*glob.glob(f"{scratch}/top/rows/batch=*"))
+    assert lateness.late_lines(feed).count() > 0
+    expected_avg = average_delays(lateness.counted_delay_events(feed))
+    expected_top = top_reasons(lateness.counted_reason_events(feed))
+    keys = ["window_start", "boro", "events"]
+    paired = streamed_avg.alias("s").join(expected_avg.alias("e"), keys, "full_outer")
+    off = paired.filter(F.col("s.avg_delay_min").isNull() | F.col("e.avg_delay_min").isNull()
+                        | (F.abs(F.col("s.avg_delay_min") - F.col("e.avg_delay_min"))
+                           > 1e-9 * F.abs(F.col("e.avg_delay_min"))))
+    assert off.count() == 0
+    want = expected_top.select(*streamed_top.columns)
+    assert streamed_top.exceptAll(want).count() == 0 and want.exceptAll(streamed_top).count() == 0
