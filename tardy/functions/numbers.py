@@ -24,3 +24,22 @@ def parse_decimal(col: Column | str, pattern: str = DECIMAL_PATTERN) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     value = c.try_cast("double")
     return F.when(decimal_text(c, pattern) & (F.abs(value) < F.lit(_INF)), value)
+
+
+def plain_decimal_text(col: Column | str) -> Column:
+    """A double written as a plain decimal (never ``1.2E7``) that reads back to the same value.
+
+    Spark's own spelling is kept where it is already plain; large and tiny magnitudes go
+    through a wide ``DECIMAL`` that holds every digit of the shortest spelling, with the
+    trailing zeros removed.
+    """
+    x = F.col(col) if isinstance(col, str) else col
+    text = x.cast("string")
+
+    def through(decimal_type: str) -> Column:
+        digits = F.regexp_replace(x.cast(decimal_type).cast("string"), "0+$", "")
+        return F.regexp_replace(digits, r"\.$", ".0")
+
+    return (F.when(~text.contains("E"), text)
+             .when(F.abs(x) >= 1, through("decimal(38,18)"))
+             .otherwise(through("decimal(38,30)")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tardy.functions.numbers import plain_decimal_text
 from tardy.operators import cleaning as clean_ops
 from tardy.sources import feed as codec
 from tardy.sources.sinks import write_lines
@@ -19,8 +21,8 @@ def _event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``report_id, line``: each clean delay event as ``<epoch ms> <area> <minutes>``."""
     events = clean_ops.clean_delay_events(read_incidents(spark, data_dir)).events
-    return events.select("report_id", codec.encode_line("occurred_on", "boro", "delay_min")
-                         .alias("line"))
+    line = codec.encode_line("occurred_on", "boro", plain_decimal_text(F.col("delay_min")))
+    return events.select("report_id", line.alias("line"))
 
 
 def feed_reason_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,11 +62,10 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 def encode_line(occurred_on: Column | str, *values: Column | str) -> Column:
     """Feed line for an event: epoch milliseconds, then the values, blank-separated.
 
-    Doubles are written with Spark's shortest round-tripping spelling, which the
-    decoder reads back to the same value.
+    Values are written as their string form; pass doubles through
+    :func:`tardy.functions.numbers.plain_decimal_text` so that they stay plain
+    decimals the decoder reads back to the same value.
     """
     parts = [epoch_millis(occurred_on).cast("string")]
-    for v in values:
-        c = F.col(v) if isinstance(v, str) else v
-        parts.append(c.cast("string"))
+    parts += [(F.col(v) if isinstance(v, str) else v).cast("string") for v in values]
     return F.concat_ws(" ", *parts)

@@ -95,3 +95,13 @@ def test_overlapping_bands_count_twice(spark):
     bands = (("A", "05:00:00.000", "07:00:00.000"), ("B", "06:00:00.000", "08:00:00.000"),
              ("C", "09:00:00.000", "08:00:00.000"))
     assert sorted(r.band for r in tag_bands(df, bands=bands).collect()) == ["A", "B"]
+
+
+def test_plain_decimal_text_reads_back_exactly(spark):
+    from tardy.functions.numbers import plain_decimal_text
+
+    values = [12.5, 60.0, 0.7333333492279053, 1.2345678901234567e7, 9.87654321e15, 1e-5,
+              1.2345678901234567e-4, 0.0, 123456789.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for row in df.select("x", plain_decimal_text("x").alias("s")).collect():
+        assert "E" not in row.s and float(row.s) == row.x, row
