@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -38,20 +37,12 @@ def build_session(app_name: str = "tardy", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system path, so the setting is
-    read from the session.  Only when it is unset (local runs and tests) a
-    fresh private folder is created and recorded in the session.
+    On a cluster this must be a shared file system path, so the setting is read
+    from the session.  Only when it is unset (local runs and tests) a private
+    folder is created once and registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tardy-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job's output."""
-    root = checkpoint_root(spark)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root) if "://" not in root \
-        else f"{root.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"

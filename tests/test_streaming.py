@@ -95,3 +95,9 @@ def test_real_feed_slice_streams_like_the_batch_rule(spark, data_root, scratch):
     assert off.count() == 0
     want = expected_top.select(*streamed_top.columns)
     assert streamed_top.exceptAll(want).count() == 0 and want.exceptAll(streamed_top).count() == 0
+
+
+def test_checkpoint_root_reads_the_session_setting(spark):
+    from tardy.session import checkpoint_root
+
+    assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir")
