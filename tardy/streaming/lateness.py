@@ -6,8 +6,8 @@ greatest event time among them.  A line of batch ``b`` whose window ends at or
 before ``W(b)`` is late: its window has already been emitted.
 
 The per-batch table has one row per stream and arrival batch, so its running
-maximum is tiny whatever the number of lines; adaptive execution broadcasts it
-into the join with the lines once its real size is known.
+maximum is tiny whatever the number of lines.  It is stored once, counted and
+broadcast into the join with the lines, so the lines are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.operators.joins import join_small
 from tardy.operators.windows import tumble
 from tardy.sources.feed import decode_feed_lines
 
@@ -41,7 +42,7 @@ def with_lateness(lines: DataFrame, size: str = "24 hours") -> DataFrame:
     """Valid decoded lines with ``window_start`` and ``late``."""
     decoded = decode_feed_lines(lines).filter("valid")
     windowed = decoded.withColumn("_window", tumble("occurred_on", size))
-    joined = windowed.join(_prior_watermarks(lines), ["stream", "batch_no"], "left")
+    joined = join_small(windowed, _prior_watermarks(lines), ["stream", "batch_no"], "left")
     late = F.coalesce(F.col("_window.end") <= F.col("_w_prev"), F.lit(False))
     return joined.select("*", F.col("_window.start").alias("window_start"), late.alias("late")) \
         .drop("_window", "_w_prev")
