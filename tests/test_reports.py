@@ -70,3 +70,13 @@ def test_windows_are_half_open_and_epoch_aligned(spark, scratch):
     weekly = {r.boro: str(r.window_start.date()) for r in average_delay.avg_delay_7d(spark, data).collect()}
     monthly = {r.boro: str(r.window_start.date()) for r in average_delay.avg_delay_30d(spark, data).collect()}
     assert weekly["C"] == "2015-08-27" and monthly["C"] == "2015-08-03"
+
+
+def test_side_by_side_from_lists_equals_one_aggregate(spark, data_root):
+    from tardy.operators.ranking import bands_side_by_side, ranked_lists, rankings_by_window
+
+    ranked = top_reasons.top_reasons_report(spark, f"{data_root}/sf0.01")
+    one = rankings_by_window(ranked)
+    two = bands_side_by_side(ranked_lists(ranked, ["window_start", "band"]))
+    assert one.exceptAll(two.select(*one.columns)).count() == 0
+    assert two.select(*one.columns).exceptAll(one).count() == 0
