@@ -124,17 +124,39 @@ def _last_per_key(pairs: Column) -> Column:
                            p["value"].alias("value")))
 
 
-def compare_rows(parsed: DataFrame) -> DataFrame:
-    """Both sides of each row key: line counts and the latest line's pairs per side."""
+def _group_names(markers: dict[str, tuple[str, ...]]) -> list[str | None]:
+    names: list[str | None] = [None]
+    for group in markers.values():
+        names += [n for n in group if n not in names]
+    return names
+
+
+def compare_rows(parsed: DataFrame,
+                 markers: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Both sides of each row key: line counts, the latest line's pairs per side and the
+    number of malformed groups per side and group name.
+
+    Group names are the markers or null, so the malformed counts are a fixed set of
+    columns and the whole row stays bounded however often a key repeats.
+    """
+    markers = DEFAULT_MARKERS if markers is None else markers
     lines = parsed.filter(~F.col("blank"))
     is_e, is_a = F.col("side") == EXPECTED, F.col("side") == ACTUAL
 
     def latest(cond: Column) -> Column:
         return F.max_by(F.when(cond, _last_per_key(F.col("pairs"))), F.when(cond, F.col("line_no")))
 
+    def bad(side: str, name: str | None) -> Column:
+        hits = F.size(F.filter("malformed", lambda m: m["grp"].eqNullSafe(F.lit(name))))
+        return F.sum(F.when(F.col("side") == side, hits).otherwise(0)).cast("int")
+
+    counts = [F.array(*[F.struct(F.lit(side).alias("side"), F.lit(name).cast("string").alias("grp"),
+                                 bad(side, name).alias("n"))
+                        for side in (EXPECTED, ACTUAL) for name in _group_names(markers)])
+              .alias("malformed_counts")]
     return lines.groupBy("pair_id", "row_key").agg(
         F.count_if(is_e).alias("e_lines"), F.count_if(is_a).alias("a_lines"),
-        latest(is_e).alias("e_pairs"), latest(is_a).alias("a_pairs"))
+        latest(is_e).alias("e_pairs"), latest(is_a).alias("a_pairs"), *counts)
 
 
 def _groups(pairs: Column) -> Column:
@@ -216,14 +238,26 @@ FINDING_COLUMNS = ("pair_id", "finding", "side", "row_key", "grp", "key", "expec
                    "actual_value")
 
 
+def malformed_findings(rows: DataFrame) -> DataFrame:
+    """One row per malformed group, from the counts gathered by :func:`compare_rows`."""
+    repeated = F.flatten(F.transform("malformed_counts", lambda c: F.array_repeat(
+        F.struct(c["side"].alias("side"), c["grp"].alias("grp")), c["n"])))
+    return unnest(rows.select("pair_id", "row_key", repeated.alias("_bad")),
+                  ["pair_id", "row_key"], "_bad")
+
+
 def reconcile(parsed: DataFrame, tol: float = 1e-9) -> DataFrame:
-    """Every finding once, at its highest level, plus malformed groups and repeated rows."""
+    """Every finding once, at its highest level, plus malformed groups and repeated rows.
+
+    All three kinds come from one aggregate per row key, so the report lines are
+    parsed and shuffled once.
+    """
     null = F.lit(None).cast("string")
     rows = compare_rows(parsed)
     diffs = row_findings(rows, tol).select(
         "pair_id", "finding", null.alias("side"), "row_key", "grp", "key", "expected_value",
         "actual_value")
-    bad = malformed_groups(parsed).select(
+    bad = malformed_findings(rows).select(
         "pair_id", F.lit("malformed_group").alias("finding"), "side", "row_key", "grp",
         null.alias("key"), null.alias("expected_value"), null.alias("actual_value"))
     reps = repeated_rows(rows).select(
