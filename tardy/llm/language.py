@@ -112,10 +112,15 @@ class LanguageFilters:
         wrong = np.minimum(self.false_positives, 0.999)
         return np.maximum((found / total[:, None] - wrong) / (1 - wrong), 0), has_letter
 
-    def known(self, texts: list[str]) -> np.ndarray:
-        """Which texts are in a language: they have letters and, if any was learned, n-grams."""
+    def decide(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+        """Language of each text and its part of all languages' shares."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         shares, has_letter = self.shares(texts)
-        return has_letter & (shares.max(axis=1, initial=0) > 0 if self.languages else True)
+        names = [self.languages[best] if ok else UNKNOWN
+                 for best, ok in zip(shares.argmax(axis=1), has_letter)]
+        part = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
+        return names, np.where(has_letter, np.clip(part, 0, 1), 0.0)
 
 
 def train_filters(rows: DataFrame, lang_col: str = "lang", text_col: str = "text",
@@ -173,9 +178,8 @@ def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
         model = shared.value
 
         def step(batch: pa.RecordBatch) -> dict:
-            texts = texts_of(batch)
-            if not model.languages:
-                return {"doc_id": batch.column("doc_id"), "lang_pred": [UNKNOWN] * len(texts),
+            names, scores = model.decide(texts_of(batch))
+            return {"doc_id": batch.column("doc_id"), "lang_pred": [UNKNOWN] * len(texts),
                         "score": [0.0] * len(texts)}
             shares, has_letter = model.shares(texts)
             names = [model.languages[best] if ok else UNKNOWN
@@ -199,11 +203,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose text is in a recognisable language (not ``und``).
+    """Rows of ``docs`` whose text is in a language, not ``und``; all columns stay as they are.
 
-    Learns from the rows' own ``lang``; all columns stay as they are.
+    Learns from the rows' own ``lang``; where no row has one, all rows stay.
     """
     filters = train_filters(docs)
+    if not filters.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     text_at = docs.columns.index("text")
 
@@ -212,6 +218,7 @@ def with_known_language(docs: DataFrame) -> DataFrame:
             for batch in slices_of(whole, text_at):
                 texts = [t or "" for t in batch.column(text_at).to_pylist()]
                 if texts:
-                    yield batch.filter(pa.array(shared.value.known(texts)))
+                    names, _ = shared.value.decide(texts)
+                    yield batch.filter(pa.array([name != UNKNOWN for name in names]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -174,15 +174,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near copies: the one with the smallest id.
 
-    Of rows that repeat that id one stays; groups whose rows have no id keep one row.
+    Of rows that repeat an id one stays. Rows without an id cannot be named as copies and stay.
     """
     found = near_copies(docs)
-    keep = found.select(F.col("component_id").alias("kept_id")).distinct()
+    keep = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-                       docs["doc_id"].cast("bigint").alias("kept_id"))
-    kept = rows.join(keep, rows["kept_id"].eqNullSafe(keep["kept_id"]), "left_semi")
-    once = kept.groupBy("kept_id").agg(F.first("row").alias("row"))
-    return once.select("row.*")
+                       docs["doc_id"].cast("bigint").alias("row_id"))
+    kept = rows.join(keep, rows["row_id"] == keep["kept_id"], "left_semi")
+    once = kept.groupBy("row_id").agg(F.first("row").alias("row")).select("row")
+    return once.union(rows.where("row_id IS NULL").select("row")).select("row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
