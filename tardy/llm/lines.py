@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm.batches import batch_of, ddl, documents, id_and_text, unpacked
+from tardy.llm.batches import batch_of, ddl, documents, id_and_text, stored, unpacked
 
 BLANKS = b" \t\n\x0b\x0c\r"
 MIN_CHARS = 40
@@ -52,12 +52,13 @@ def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     """Per document, the hashes of the lines it loses: ``doc_id, drop`` (array of binary).
 
     The distinct count combines in the map tasks and shuffles on (line, document) first, so a line
-    that a third of all documents hold is spread over all tasks.
+    that a third of all documents hold is spread over all tasks; the repeated lines are stored, so
+    that the join with them is planned anew and can split such a line too.
     """
     lines = long_lines(docs.where("doc_id IS NOT NULL"), min_chars)
-    repeated = (lines.groupBy("high", "low")
-                .agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-                .where(F.col("n") >= min_documents).drop("n"))
+    repeated = stored(lines.groupBy("high", "low")
+                      .agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
+                      .where(F.col("n") >= min_documents).drop("n"))
     lost = lines.join(repeated, ["high", "low"]).where("doc_id <> keeper")
     return (lost.groupBy("doc_id")
             .agg(F.collect_set(F.struct("high", "low")).alias("found"))
