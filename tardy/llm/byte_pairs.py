@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cache
 from itertools import accumulate
 
 import duckdb
@@ -132,23 +133,29 @@ def rank_path(folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+@cache
+def word_values(path: str) -> WordTable:
+    """Ids and decoded bytes of words; kept by the Python worker for its next tasks."""
+    pairs = BytePairs(path)
+
+    def look_up(words: list[str]) -> list[list[bytes]]:
+        ids = pairs.encode(words)
+        return [ids, pairs.decode(ids)]
+
+    return WordTable(look_up, kinds=2)
+
+
 def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       tokenizer_dir: str | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``ids`` and ``decoded``.
 
     ``ids`` holds the text's token ids as little-endian unsigned 32-bit integers, without special
     tokens; ``decoded`` the bytes those ids stand for. Null and empty texts give empty values,
-    repeated rows repeated results; other columns are not read. Every distinct word is encoded
-    and decoded once per task and a text's values are put together in order.
+    repeated rows repeated results; other columns are not read. Distinct words are encoded
+    and decoded once and a text's values are put together in order.
     """
     def make():
-        pairs = BytePairs(rank_path(tokenizer_dir))
-
-        def look_up(words: list[str]) -> list[list[bytes]]:
-            ids = pairs.encode(words)
-            return [ids, pairs.decode(ids)]
-
-        table = WordTable(look_up, kinds=2)
+        table = word_values(rank_path(tokenizer_dir))
 
         def step(batch: pa.RecordBatch) -> dict:
             ids, decoded = table.values(texts_of(batch))

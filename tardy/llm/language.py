@@ -179,13 +179,6 @@ def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
 
         def step(batch: pa.RecordBatch) -> dict:
             names, scores = model.decide(texts_of(batch))
-            return {"doc_id": batch.column("doc_id"), "lang_pred": [UNKNOWN] * len(texts),
-                        "score": [0.0] * len(texts)}
-            shares, has_letter = model.shares(texts)
-            names = [model.languages[best] if ok else UNKNOWN
-                     for best, ok in zip(shares.argmax(axis=1), has_letter)]
-            part = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
-            scores = np.where(has_letter, np.clip(part, 0, 1), 0.0)
             return {"doc_id": batch.column("doc_id"), "lang_pred": names, "score": scores}
         return step
 

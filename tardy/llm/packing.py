@@ -11,6 +11,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,12 @@ class Encoder:
                  for w in words]]
 
 
+@cache
+def word_ids(path: str) -> WordTable:
+    """Words known so far; kept by the Python worker, so its next tasks start with them."""
+    return WordTable(Encoder(path))
+
+
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = CAPACITY, tokenizer_dir: str | None = None,
                  with_ids: bool = True) -> DataFrame:
@@ -64,7 +71,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-        table = WordTable(Encoder(path))
+        table = word_ids(path)
         end = array("I", [END_ID]).tobytes()
         for batch in (part for whole in batches for part in slices_of(whole, 1)):
             out = {name: [] for name in columns}
