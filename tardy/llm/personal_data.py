@@ -170,7 +170,12 @@ class SpanClassifier:
 
     @classmethod
     def train(cls, patterns: dict[str, int], rounds: int = 300) -> SpanClassifier:
-        """Fit the estimated probabilities, weighting patterns by the logarithm of their count."""
+        """Fit the estimated probabilities, weighting patterns by the logarithm of their count.
+
+        Without patterns no candidate is accepted.
+        """
+        if not patterns:
+            return cls({})
         truth = estimate(patterns)
         names = sorted({f for p in patterns for f in cls.features(p)})
         at = {f: i for i, f in enumerate(names)}
@@ -180,7 +185,7 @@ class SpanClassifier:
         y = np.array([truth[p] for p in patterns])
         n = np.log1p(np.array(list(patterns.values()), float))
         w = np.zeros(len(names))
-        for _ in range(rounds if len(patterns) else 0):
+        for _ in range(rounds):
             p = 1 / (1 + np.exp(-x @ w))
             w += ((n * (y - p)) @ x - 0.01 * w) / (x.T @ n)
         return cls(dict(zip(names, w)))
