@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tardy.functions.timefn import time_of_day_ms
 
 # A number (digits, optionally joined by `.` or `/` to more digits) and its trailing text.
-NUMBER_TOKEN = r"([0-9]+(?:[./][0-9]+)*)([^0-9]*)"
+NUMBER_TOKEN = r"([0-9]+(?:[./][0-9]+)*+)([^0-9]*)"
 # Common shapes read without the token fold; each gives what the general rules give.
 # "46-60 Min": two integers around a hyphen, no hours; the hyphen makes it a mean.
 RANGE_SHAPE = r"^([0-9]+)-([0-9]+)( [^0-9hH./-]*)?$"
@@ -61,7 +61,7 @@ def delay_minutes(text: Column | str) -> Column:
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"), F.lit(False).alias("failed"))
 
     def step(acc: Column, token: Column) -> Column:
-        number = F.regexp_extract(token, r"^[0-9]+(?:[./][0-9]+)*", 0)
+        number = F.regexp_extract(token, r"^[0-9]+(?:[./][0-9]+)*+", 0)
         value = _number_value(number) * F.when(token.rlike("[hH]"), F.lit(60.0)).otherwise(F.lit(1.0))
         return F.struct((acc["total"] + F.coalesce(value, F.lit(0.0))).alias("total"),
                         (acc["n"] + 1).alias("n"), (acc["failed"] | value.isNull()).alias("failed"))

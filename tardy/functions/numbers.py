@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional point and digits, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# Plain decimal without exponent, as written in throughput logs.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# How a large or small double is spelled: sign, digit, further digits, exponent.
+EXPONENT_SPELLING = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
 
 _INF = float("inf")
 
@@ -29,17 +29,18 @@ def parse_decimal(col: Column | str, pattern: str = DECIMAL_PATTERN) -> Column:
 def plain_decimal_text(col: Column | str) -> Column:
     """A double written as a plain decimal (never ``1.2E7``) that reads back to the same value.
 
-    Spark's own spelling is kept where it is already plain; large and tiny magnitudes go
-    through a wide ``DECIMAL`` that holds every digit of the shortest spelling, with the
-    trailing zeros removed.
+    Spark's own spelling is kept where it is already plain; otherwise the point is shifted
+    within its digits, so every magnitude keeps all of them.
     """
     x = F.col(col) if isinstance(col, str) else col
     text = x.cast("string")
-
-    def through(decimal_type: str) -> Column:
-        digits = F.regexp_replace(x.cast(decimal_type).cast("string"), "0+$", "")
-        return F.regexp_replace(digits, r"\.$", ".0")
-
-    return (F.when(~text.contains("E"), text)
-             .when(F.abs(x) >= 1, through("decimal(38,18)"))
-             .otherwise(through("decimal(38,30)")))
+    sign, first, rest, power = (F.regexp_extract(text, EXPONENT_SPELLING, i) for i in range(1, 5))
+    exponent = power.try_cast("int")
+    digits = F.concat(first, rest)
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 1), "0")
+    fraction = padded.substr(exponent + 2, F.length(padded))
+    large = F.concat(sign, padded.substr(F.lit(1), exponent + 1), F.lit("."),
+                     F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1),
+                     F.regexp_replace(digits, "0+$", ""))
+    return F.when(exponent.isNull(), text).when(exponent >= 0, large).otherwise(small)

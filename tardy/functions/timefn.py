@@ -12,13 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO local time with a mandatory fraction of 1 to 6 ASCII digits.
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}$"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z"
 
 MS_PER_DAY = 86_400_000
-# Largest magnitude of epoch milliseconds that still names a year 1..9999 time.
-MAX_EPOCH_MS = 253_402_300_799_999
-MIN_EPOCH_MS = -62_135_596_800_000
-
+# Largest epoch milliseconds that a timestamp, which counts microseconds in 64 bits, can hold.
+MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 def _epoch_date() -> Column:
@@ -62,9 +60,10 @@ def epoch_millis(ts: Column | str) -> Column:
 def from_epoch_millis(ms: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` that is ``ms`` milliseconds after 1970-01-01 00:00; null if out of range."""
     m = _col(ms)
-    seconds = (m.cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,3)")
-    shifted = _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-    return F.when(m.between(MIN_EPOCH_MS, MAX_EPOCH_MS), shifted)
+    inside = F.when(m.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), m)
+    days = F.floor(inside.cast("decimal(20,0)") / MS_PER_DAY).cast("int")
+    seconds = (F.pmod(inside, F.lit(MS_PER_DAY)) / F.lit(1000)).cast("decimal(18,3)")
+    return _epoch_ntz() + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)
 
 
 def floor_to_day(ts: Column | str) -> Column:

@@ -33,8 +33,9 @@ def feed_reason_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feed_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write both feeds as text files for replay, in event-time order."""
-    write_lines(feed_delay_lines(spark, data_dir), f"{out_dir}/delay")
-    write_lines(feed_reason_lines(spark, data_dir), f"{out_dir}/reason")
+    event_ms = F.substring_index("line", " ", 1).cast("bigint")
+    write_lines(feed_delay_lines(spark, data_dir).orderBy(event_ms), f"{out_dir}/delay")
+    write_lines(feed_reason_lines(spark, data_dir).orderBy(event_ms), f"{out_dir}/reason")
 
 
 def decode_delay_lines(spark: SparkSession, data_dir: str) -> DataFrame:

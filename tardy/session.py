@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder is created once and registered as the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tardy-checkpoint-")
     if not spark.sparkContext.getCheckpointDir():

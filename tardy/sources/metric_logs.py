@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Numbers written as text in throughput logs and polls.
-METRIC_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+METRIC_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 MISSING_NAME = "missing"
 
 
@@ -74,7 +74,8 @@ def _polls(kinds: Column) -> Column:
     last = F.size(kinds) - 1
 
     def is_samples(k: Column) -> Column:
-        return k["kind"].startswith("ARRAY<OBJECT") | (k["kind"] == "ARRAY<VOID>")
+        return k["kind"].startswith("ARRAY<OBJECT") | (
+            (k["kind"] == "ARRAY<VOID>") & (F.json_array_length(k["text"]) == 0))
 
     def is_time(k: Column) -> Column:
         return (k["kind"] == "ARRAY<STRING>") & (F.json_array_length(k["text"]) == 1)
