@@ -137,24 +137,24 @@ def compare_rows(parsed: DataFrame,
     number of malformed groups per side and group name.
 
     Group names are the markers or null, so the malformed counts are a fixed set of
-    columns and the whole row stays bounded however often a key repeats.
+    columns and the whole row stays bounded however often a key repeats.  The blank lines of a
+    pair form one row without key and without lines, so that a pair of blank files still shows.
     """
     markers = DEFAULT_MARKERS if markers is None else markers
-    lines = parsed.filter(~F.col("blank"))
-    is_e, is_a = F.col("side") == EXPECTED, F.col("side") == ACTUAL
+    is_e, is_a = [(F.col("side") == side) & ~F.col("blank") for side in (EXPECTED, ACTUAL)]
 
     def latest(cond: Column) -> Column:
         return F.max_by(F.when(cond, _last_per_key(F.col("pairs"))), F.when(cond, F.col("line_no")))
 
     def bad(side: str, name: str | None) -> Column:
         hits = F.size(F.filter("malformed", lambda m: m["grp"].eqNullSafe(F.lit(name))))
-        return F.sum(F.when(F.col("side") == side, hits).otherwise(0)).cast("int")
+        return F.sum(F.when(F.col("side") == side, hits).otherwise(0))
 
     counts = [F.array(*[F.struct(F.lit(side).alias("side"), F.lit(name).cast("string").alias("grp"),
                                  bad(side, name).alias("n"))
                         for side in (EXPECTED, ACTUAL) for name in _group_names(markers)])
               .alias("malformed_counts")]
-    return lines.groupBy("pair_id", "row_key").agg(
+    return parsed.groupBy("pair_id", "row_key").agg(
         F.count_if(is_e).alias("e_lines"), F.count_if(is_a).alias("a_lines"),
         latest(is_e).alias("e_pairs"), latest(is_a).alias("a_pairs"), *counts)
 
@@ -169,7 +169,8 @@ def _has_group(groups: Column, g: Column) -> Column:
 
 def _finding(kind: str, grp: Column | None = None, key: Column | None = None,
              e_val: Column | None = None, a_val: Column | None = None,
-             same: Column | None = None) -> Column:
+             same: Column | None = None, side: Column | None = None,
+             copies: Column | None = None) -> Column:
     null = F.lit(None).cast("string")
     return F.struct(F.lit(kind).alias("finding"),
                     (grp if grp is not None else null).alias("grp"),
@@ -177,7 +178,9 @@ def _finding(kind: str, grp: Column | None = None, key: Column | None = None,
                     (e_val if e_val is not None else null).alias("expected_value"),
                     (a_val if a_val is not None else null).alias("actual_value"),
                     (same if same is not None else F.lit(None).cast("boolean"))
-                    .alias("same_value_elsewhere"))
+                    .alias("same_value_elsewhere"),
+                    (side if side is not None else null).alias("side"),
+                    (copies if copies is not None else F.lit(1)).cast("long").alias("copies"))
 
 
 def _values_differ(e: Column, a: Column, tol: float) -> Column:
@@ -187,8 +190,8 @@ def _values_differ(e: Column, a: Column, tol: float) -> Column:
         .otherwise(~e.eqNullSafe(a))
 
 
-def row_findings(rows: DataFrame, tol: float = 1e-9) -> DataFrame:
-    """All findings per row key: ``pair_id, row_key, finding, grp, key, ...``.
+def _differences(tol: float) -> Column:
+    """Array of what differs between both sides of a row key.
 
     A row on one side only gives one row-level finding; within common rows a
     group on one side gives one group-level finding; pairs are compared only
@@ -219,63 +222,62 @@ def row_findings(rows: DataFrame, tol: float = 1e-9) -> DataFrame:
         F.transform(only_e, lambda g: _finding("missing_group", g)),
         F.transform(only_a, lambda g: _finding("extra_group", g)),
         one_sided(e, a, "missing_pair", True), one_sided(a, e, "extra_pair", False), values)
-    found = (F.when(F.col("a_lines") == 0, F.array(_finding("missing_row")))
-              .when(F.col("e_lines") == 0, F.array(_finding("extra_row")))
-              .otherwise(common))
-    return unnest(rows.select("pair_id", "row_key", found.alias("_found")), ["pair_id", "row_key"],
-                  "_found")
+    return (F.when(F.col("a_lines") == 0, F.array(_finding("missing_row")))
+            .when(F.col("e_lines") == 0, F.array(_finding("extra_row")))
+            .otherwise(common))
+
+
+def _line_faults() -> Column:
+    """Array of repeated rows and malformed groups, each with the number of its copies."""
+    repeats = F.array(*[_finding("repeated_row", side=F.lit(side), copies=F.col(lines) - 1)
+                        for side, lines in ((EXPECTED, "e_lines"), (ACTUAL, "a_lines"))])
+    malformed = F.transform("malformed_counts", lambda c: _finding(
+        "malformed_group", c["grp"], side=c["side"], copies=c["n"]))
+    return F.filter(F.concat(repeats, malformed), lambda f: f["copies"] > 0)
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
-    """One finding per line beyond the first with the same row key in one file."""
-    reps = F.concat(
-        F.array_repeat(F.lit(EXPECTED), F.greatest(F.col("e_lines") - 1, F.lit(0)).cast("int")),
-        F.array_repeat(F.lit(ACTUAL), F.greatest(F.col("a_lines") - 1, F.lit(0)).cast("int")))
-    return rows.select("pair_id", "row_key", F.explode(reps).alias("side"))
+def _has_lines() -> Column:
+    return (F.col("e_lines") > 0) | (F.col("a_lines") > 0)
+
+
+def row_findings(rows: DataFrame, tol: float = 1e-9) -> DataFrame:
+    """What differs between both sides: ``pair_id, row_key, finding, grp, key, ...``."""
+    found = rows.filter(_has_lines()).select("pair_id", "row_key", _differences(tol).alias("_found"))
+    return unnest(found, ["pair_id", "row_key"], "_found")
 
 
 FINDING_COLUMNS = ("pair_id", "finding", "side", "row_key", "grp", "key", "expected_value",
                    "actual_value")
 
 
-def malformed_findings(rows: DataFrame) -> DataFrame:
-    """One row per malformed group, from the counts gathered by :func:`compare_rows`."""
-    repeated = F.flatten(F.transform("malformed_counts", lambda c: F.array_repeat(
-        F.struct(c["side"].alias("side"), c["grp"].alias("grp")), c["n"])))
-    return unnest(rows.select("pair_id", "row_key", repeated.alias("_bad")),
-                  ["pair_id", "row_key"], "_bad")
+COPIES_PER_ARRAY = 1000
 
 
 def reconcile(parsed: DataFrame, tol: float = 1e-9) -> DataFrame:
     """Every finding once, at its highest level, plus malformed groups and repeated rows.
 
-    All three kinds come from one aggregate per row key, so the report lines are
-    parsed and shuffled once.
+    All kinds are gathered in one array per row key, so the report lines are parsed and shuffled
+    once.  Findings that repeat are counted there and written out in small runs afterwards, so a
+    key on very many lines builds no long array.
     """
-    null = F.lit(None).cast("string")
-    rows = compare_rows(parsed)
-    diffs = row_findings(rows, tol).select(
-        "pair_id", "finding", null.alias("side"), "row_key", "grp", "key", "expected_value",
-        "actual_value")
-    bad = malformed_findings(rows).select(
-        "pair_id", F.lit("malformed_group").alias("finding"), "side", "row_key", "grp",
-        null.alias("key"), null.alias("expected_value"), null.alias("actual_value"))
-    reps = repeated_rows(rows).select(
-        "pair_id", F.lit("repeated_row").alias("finding"), "side", "row_key", null.alias("grp"),
-        null.alias("key"), null.alias("expected_value"), null.alias("actual_value"))
-    return diffs.unionByName(bad).unionByName(reps)
-
-
-def summary(lines: DataFrame, parsed: DataFrame, findings: DataFrame) -> DataFrame:
+    found = compare_rows(parsed).filter(_has_lines()).select(
+        "pair_id", "row_key", F.concat(_differences(tol), _line_faults()).alias("_found"))
+    last = F.col("copies") - 1
+    runs = unnest(found, ["pair_id", "row_key"], "_found").withColumn("_from", F.explode(
+        F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_PER_ARRAY).cast("long"))))
+    copies = runs.withColumn("_copy", F.explode(F.sequence(
+        "_from", F.least(F.col("_from") + (COPIES_PER_ARRAY - 1), last))))
+    return copies.select(*FINDING_COLUMNS)
+
+
+def summary(parsed: DataFrame, tol: float = 1e-9) -> DataFrame:
     """Per pair: findings and rows compared, including pairs without findings."""
-    rows = compare_rows(parsed).groupBy("pair_id").agg(
-        F.count_if((F.col("e_lines") > 0) & (F.col("a_lines") > 0)).alias("common_rows"),
-        F.count_if(F.col("e_lines") > 0).alias("expected_rows"),
-        F.count_if(F.col("a_lines") > 0).alias("actual_rows"))
-    errors = findings.groupBy("pair_id").agg(F.count(F.lit(1)).alias("errors"))
-    pairs = lines.select("pair_id").distinct()
-    zero = F.lit(0).cast("long")
-    return (pairs.join(errors, "pair_id", "left").join(rows, "pair_id", "left")
-            .select("pair_id", F.coalesce("errors", zero).alias("errors"),
-                    *[F.coalesce(c, zero).alias(c)
-                      for c in ("common_rows", "expected_rows", "actual_rows")]))
+    rows = compare_rows(parsed).select(
+        "pair_id", "e_lines", "a_lines",
+        F.concat(_differences(tol), _line_faults()).alias("_found"))
+    errors = F.aggregate("_found", F.lit(0).cast("long"), lambda n, f: n + f["copies"])
+    has_e, has_a = F.col("e_lines") > 0, F.col("a_lines") > 0
+    return rows.groupBy("pair_id").agg(
+        F.sum(F.when(_has_lines(), errors).otherwise(0)).alias("errors"),
+        F.count_if(has_e & has_a).alias("common_rows"),
+        F.count_if(has_e).alias("expected_rows"), F.count_if(has_a).alias("actual_rows"))

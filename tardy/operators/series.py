@@ -1,12 +1,15 @@
 """Metric time series: means, change points, rebasing, extension, zero trimming.
 
 A series can be very large (one operator may report a third of all polls), so
-nothing here sorts a whole series in one task.  The only order-dependent step,
-"value of the previous point", is computed inside time buckets of a series and
-stitched at bucket edges with the last value of the previous non-empty bucket,
-which comes from a small per-bucket aggregate.  Everything else uses
-aggregates per series (combined before the shuffle) joined back on the series
-key, where adaptive execution broadcasts the small side or splits skew.
+nothing here sorts a whole series in one task.  Points are sorted inside time
+buckets of a series; one row per bucket carries what a point needs to know
+from outside its bucket: the value before it, the series' first time, and
+whether the series ends there.  Every other job is an aggregate per series
+(combined before the shuffle) joined back on the series key, where adaptive
+execution broadcasts the small side or splits skew.
+
+``order`` must start with the time column and must tell all points of a series
+apart, or which of two equal ones comes last is left open.
 """
 
 from __future__ import annotations
@@ -21,28 +24,33 @@ def _order_key(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def with_previous_value(points: DataFrame, series: list[str], order: list[str], value: str = "value",
-                        time: str = "ts_s",
-                        bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``prev_value`` (value of the point just before, in ``order``) and ``is_first``.
+def _with_neighbours(points: DataFrame, series: list[str], order: list[str], value: str, time: str,
+                     bucket_seconds: float) -> DataFrame:
+    """``*series, *order, value`` with ``changed``, ``is_last`` and the series' ``first_time``.
 
-    ``order`` must start with ``time``.  Points are windowed per series and
-    time bucket; the first point of a bucket takes the last value of the
-    nearest earlier bucket of its series.
+    ``changed`` marks the first point of a series and each point whose value differs from the
+    one before.  Points are shuffled once, by series and bucket, for the sort and the bucket rows.
     """
-    bucketed = points.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket_seconds)))
-    in_bucket = Window.partitionBy(*series, "_bucket").orderBy(*order)
-    local = (bucketed.withColumn("_prev", F.lag(F.struct(F.col(value).alias("v"))).over(in_bucket)))
-    last_per_bucket = bucketed.groupBy(*series, "_bucket").agg(
-        F.max_by(F.col(value), _order_key(order)).alias("_last"))
-    across = Window.partitionBy(*series).orderBy("_bucket")
-    edges = last_per_bucket.select(
-        *series, "_bucket", F.lag(F.struct(F.col("_last").alias("v"))).over(across).alias("_edge"))
-    joined = local.join(edges, [*series, "_bucket"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_edge"))
-    return (joined.withColumn("prev_value", prev["v"])
-            .withColumn("is_first", prev.isNull())
-            .drop("_bucket", "_prev", "_edge"))
+    keys = ["_series", "_bucket"]
+    rest = [c for c in dict.fromkeys([time, *order, value])]
+    placed = points.select(
+        F.struct(*series).alias("_series"),  # as one struct, null parts compare as equal
+        F.floor(F.col(time) / F.lit(bucket_seconds)).alias("_bucket"), *rest).repartition(*keys)
+    in_bucket = Window.partitionBy(*keys).orderBy(*order)
+    local = placed.select("*", F.lag(F.struct(F.col(value).alias("v"))).over(in_bucket).alias("_prev"),
+                          F.lead(F.lit(True)).over(in_bucket).isNull().alias("_ends"))
+    in_series = Window.partitionBy("_series").orderBy("_bucket")
+    buckets = placed.groupBy(*keys).agg(
+        F.max_by(F.col(value), _order_key(order)).alias("_last"), F.min(time).alias("_start"))
+    edges = buckets.select(
+        *keys, F.lag(F.struct(F.col("_last").alias("v"))).over(in_series).alias("_edge"),
+        F.lead(F.lit(True)).over(in_series).isNull().alias("_closing"),
+        F.first("_start").over(in_series).alias("first_time"))
+    before = F.coalesce("_prev", "_edge")
+    return local.join(edges, keys, "left").select(
+        *[F.col(f"_series.{c}").alias(c) for c in series], *rest, "first_time",
+        (before.isNull() | (F.col(value) != before["v"])).alias("changed"),
+        (F.col("_ends") & F.col("_closing")).alias("is_last"))
 
 
 def series_mean(points: DataFrame, series: list[str], value: str = "value") -> DataFrame:
@@ -58,32 +66,27 @@ def change_points(points: DataFrame, series: list[str], order: list[str], value:
 
     With ``keep_last`` the series' last point is kept too.
     """
-    marked = with_previous_value(points, series, order, value, time, bucket_seconds)
-    keep = F.col("is_first") | (F.col(value) != F.col("prev_value"))
-    if keep_last:
-        last = points.groupBy(*series).agg(F.max(_order_key(order)).alias("_last_key"))
-        marked = marked.join(last, series, "left")
-        keep = keep | (_order_key(order) == F.col("_last_key"))
-        return marked.filter(keep).drop("prev_value", "is_first", "_last_key")
-    return marked.filter(keep).drop("prev_value", "is_first")
-
-
-def rebase_time(points: DataFrame, series: list[str], time: str = "ts_s") -> DataFrame:
-    """Replace ``time`` by ``t``, seconds since the series' first point."""
-    first = points.groupBy(*series).agg(F.min(time).alias("_t0"))
-    rebased = points.join(first, series, "left").withColumn("t", F.col(time) - F.col("_t0"))
-    return rebased.drop("_t0", time)
-
-
-def extend_series(points: DataFrame, series: list[str], duration: float, order: list[str],
-                  value: str = "value") -> DataFrame:
-    """Add ``(duration, last value)`` to every series whose last ``t`` is below ``duration``."""
-    last = points.groupBy(*series).agg(
-        F.max("t").alias("_t_max"),
-        F.max_by(F.col(value), F.struct(F.col("t"), *[F.col(c) for c in order])).alias("_v_last"))
-    added = last.filter(F.col("_t_max") < F.lit(duration)).select(
-        *series, F.lit(float(duration)).alias("t"), F.col("_v_last").alias(value))
-    return points.select(*series, "t", value).unionByName(added)
+    marked = _with_neighbours(points, series, order, value, time, bucket_seconds)
+    keep = F.col("changed") | F.col("is_last") if keep_last else F.col("changed")
+    return marked.filter(keep).drop("changed", "is_last", "first_time")
+
+
+def rebased_change_points(points: DataFrame, series: list[str], order: list[str],
+                          duration: float | None = None, value: str = "value", time: str = "ts_s",
+                          bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Change points and last points as ``*series, t, value``, ``t`` from the series' first point.
+
+    With ``duration``, a series that ends before it gains the point ``(duration, last value)``.
+    """
+    marked = _with_neighbours(points, series, order, value, time, bucket_seconds)
+    t = F.col(time) - F.col("first_time")
+    own = F.struct(t.alias("t"), F.col(value).alias("value"))
+    out = F.array(own)
+    if duration is not None:
+        end = F.lit(float(duration))
+        held = F.struct(end.alias("t"), F.col(value).alias("value"))
+        out = F.when(F.col("is_last") & (t < end), F.array(own, held)).otherwise(out)
+    return marked.filter(F.col("changed") | F.col("is_last")).select(*series, F.inline_outer(out))
 
 
 def trim_leading_zeros(points: DataFrame, series: list[str], order: list[str],

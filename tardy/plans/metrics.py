@@ -11,7 +11,7 @@ from tardy.sources.sinks import write_series
 from tardy.sources.tables import read_table
 
 SERIES = ["source", "metric_id"]
-ORDER = ["ts_s", "poll_id"]
+ORDER = ["ts_s", "poll_id", "sample_no"]
 
 
 def metric_log_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +24,16 @@ def metric_log_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_points(read_table(spark, data_dir, "metric_logs"))
 
 
-def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polls unnested into points of one series per source and metric id."""
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_table(spark, data_dir, "metric_polls", "poll_id", "source", "polled_at", "samples")
     return logs.poll_points(polls)
 
 
+def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls unnested into points of one series per source and metric id."""
+    return _points(spark, data_dir).drop("sample_no")
+
+
 def series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point count and plain mean of every series, before any thinning."""
     return ops.series_mean(metric_series(spark, data_dir), SERIES)
@@ -37,33 +41,29 @@ def series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series thinned to its first point and its changes of value."""
-    kept = ops.change_points(metric_series(spark, data_dir), SERIES, ORDER)
+    kept = ops.change_points(_points(spark, data_dir), SERIES, ORDER)
     return kept.select(*SERIES, "ts_s", "value")
 
 
-def _thinned_with_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.change_points(metric_series(spark, data_dir), SERIES, ORDER, keep_last=True)
-
-
 def change_points_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series thinned to its changes, keeping its last point as well."""
-    return _thinned_with_last(spark, data_dir).select(*SERIES, "ts_s", "value")
+    kept = ops.change_points(_points(spark, data_dir), SERIES, ORDER, keep_last=True)
+    return kept.select(*SERIES, "ts_s", "value")
 
 
 def rebase_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thinned series with times restated as seconds since their first point."""
-    return ops.rebase_time(_thinned_with_last(spark, data_dir), SERIES).select(*SERIES, "t", "value")
+    return ops.rebased_change_points(_points(spark, data_dir), SERIES, ORDER)
 
 
 def extend_series(spark: SparkSession, data_dir: str, duration: float = 60.0) -> DataFrame:
     """Rebased series with their last value carried forward to ``duration`` seconds."""
-    rebased = ops.rebase_time(_thinned_with_last(spark, data_dir), SERIES)
-    return ops.extend_series(rebased, SERIES, duration, ["poll_id"])
+    return ops.rebased_change_points(_points(spark, data_dir), SERIES, ORDER, duration)
 
 
 def trim_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series without the points before their first non-zero value."""
-    trimmed = ops.trim_leading_zeros(metric_series(spark, data_dir), SERIES, ORDER)
+    trimmed = ops.trim_leading_zeros(_points(spark, data_dir), SERIES, ORDER)
     return trimmed.select(*SERIES, "ts_s", "value")
 
 

@@ -70,9 +70,7 @@ def reconcile_reports(spark: SparkSession, data_dir: str, tol: float = 1e-9) ->
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report pair: number of findings and of rows compared."""
-    lines = _lines(spark, data_dir)
-    parsed = ops.parse_report_lines(lines)
-    return ops.summary(lines, parsed, ops.reconcile(parsed))
+    return ops.summary(_parsed(spark, data_dir))
 
 
 def run_reconcile(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -121,14 +121,15 @@ def log_points(logs: DataFrame) -> DataFrame:
 
 
 def poll_points(polls: DataFrame) -> DataFrame:
-    """``poll_id, source, metric_id, ts_s, value`` from polls already split into rows.
+    """``poll_id, sample_no, source, metric_id, ts_s, value`` from polls already split into rows.
 
-    Repeated deliveries of a poll carry the same ``poll_id`` and count once.
+    ``sample_no`` is the sample's place in its poll.  Repeated deliveries of a poll carry the same
+    ``poll_id`` and count once.
     """
     unique = polls.dropDuplicates(["poll_id"])
     points = unique.select("poll_id", "source", poll_time(F.col("polled_at")).alias("ts_s"),
-                           F.explode("samples").alias("s"))
+                           F.posexplode("samples").alias("sample_no", "s"))
     return points.select(
-        "poll_id", "source", F.col("s.id").alias("metric_id"), "ts_s",
+        "poll_id", "sample_no", "source", F.col("s.id").alias("metric_id"), "ts_s",
         metric_number(F.col("s.value")).alias("value"),
     ).filter(F.col("ts_s").isNotNull() & F.col("metric_id").isNotNull() & F.col("value").isNotNull())

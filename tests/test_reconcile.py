@@ -75,3 +75,19 @@ def test_pairs_positions_and_null_group(spark):
     parsed = rec.parse_report_lines(_files(spark, [(4, "expected", "q1", 1, "01-01-2024,A,1,,B,2")]))
     got = [(r.pos, r.grp, r.key, r.value) for r in rec.report_pairs(parsed).orderBy("pos").collect()]
     assert got == [(1, None, "A", "1"), (4, None, "B", "2")]
+
+
+def test_repeated_lines_are_counted_and_blank_pairs_listed(spark):
+    rows = [(5, "expected", "q1", no, "01-01-2024,A,1") for no in range(2501)]
+    rows += [(5, "actual", "q1", 1, "01-01-2024,A,1"), (6, "expected", "q1", 1, "  ")]
+    assert _findings(spark, rows) == [("repeated_row", "expected", "01-01-2024", *[None] * 4)] * 2500
+    got = {tuple(r) for r in rec.summary(rec.parse_report_lines(_files(spark, rows))).collect()}
+    assert got == {(5, 2500, 1, 1, 1), (6, 0, 0, 0, 0)}
+
+
+def test_report_lines_are_read_and_shuffled_once(spark, data_root):
+    from tardy.plans import reconcile
+
+    for job, shuffles in ((reconcile.reconcile_reports, 1), (reconcile.reconcile_summary, 2)):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and plan.count("Exchange ") == shuffles, plan

@@ -24,10 +24,11 @@ def test_worked_example(spark):
     last = ops.change_points(df, SERIES, ORDER, keep_last=True)
     assert sorted((r.ts_s, r.value) for r in last.collect()) == [
         (100.0, 0.0), (102.0, 5.0), (104.0, 8.0), (105.0, 8.0)]
-    rebased = ops.rebase_time(last, SERIES)
+    rebased = ops.rebased_change_points(df, SERIES, ORDER)
     assert sorted((r.t, r.value) for r in rebased.collect()) == [(0.0, 0.0), (2.0, 5.0), (4.0, 8.0), (5.0, 8.0)]
-    extended = ops.extend_series(rebased, SERIES, 10.0, ["poll_id"])
-    assert (10.0, 8.0) in [(r.t, r.value) for r in extended.collect()]
+    extended = ops.rebased_change_points(df, SERIES, ORDER, duration=10.0)
+    assert sorted((r.t, r.value) for r in extended.collect()) == [
+        (0.0, 0.0), (2.0, 5.0), (4.0, 8.0), (5.0, 8.0), (10.0, 8.0)]
     trimmed = ops.trim_leading_zeros(df, SERIES, ORDER)
     assert sorted(r.ts_s for r in trimmed.collect()) == [102.0, 103.0, 104.0, 105.0]
     mean = ops.series_mean(df, SERIES).first()
@@ -45,6 +46,25 @@ def test_change_points_across_many_buckets_match_brute_force(spark):
     assert sorted((r.ts_s, r.value) for r in got.collect()) == expected
 
 
+def test_id_repeated_in_the_last_poll_gives_one_last_point(spark):
+    samples = [("a", "1"), ("a", "1")]
+    polls = spark.createDataFrame([(1, None, "10", samples), (2, None, "20", samples)],
+                                  "poll_id long, source string, polled_at string, "
+                                  "samples array<struct<id:string,value:string>>")
+    order = [*ORDER, "sample_no"]
+    kept = ops.change_points(logs.poll_points(polls), SERIES, order, keep_last=True, bucket_seconds=5)
+    assert sorted((r.ts_s, r.poll_id, r.sample_no) for r in kept.collect()) == [(10.0, 1, 0), (20.0, 2, 1)]
+
+
+def test_extending_a_series_takes_few_shuffles(spark, data_root):
+    from tardy.plans import metrics
+
+    df = metrics.extend_series(spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("- Exchange ") <= 4, plan
+
+
 def test_log_parsing_keeps_complete_samples(spark):
     body = ('{"name":"src"}[]["99,0"][{"id":"out","value":"0.0"}]["100,0"]'
             '[{"id":"out","value":"0.0"}]["101.0"]')
