@@ -3,6 +3,10 @@
 Example (local or under ``spark-submit``)::
 
     python -m tardy avg-delay-report --data /path/to/tables --out /path/to/output
+    python -m tardy avg-delay-stream --data /path/to/feed/delay --out /path/to/output --end
+
+A stream reads the text files that ``feed-lines`` writes, resumes from its checkpoint and stops when
+it has read all files; ``--end`` first marks the feed as finished, which closes its last windows.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import argparse
 
 from tardy.plans import average_delay, csv_exports, feed, metrics, reconcile, top_reasons
 from tardy.session import build_session
+from tardy.streaming import jobs as streams
 
 JOBS = {
     "avg-delay-report": average_delay.run_avg_delay_report,
@@ -20,18 +25,31 @@ JOBS = {
     "reconcile": reconcile.run_reconcile,
     "throughput-export": metrics.run_throughput_series_export,
 }
+STREAMS = {
+    "avg-delay-stream": (streams.start_avg_delay_stream, "delay"),
+    "top-reasons-stream": (streams.start_top_reasons_stream, "reason"),
+}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tardy", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--data", required=True, help="folder of the Parquet input tables")
-    parser.add_argument("--out", required=True, help="new folder for the job's outputs")
+    parser.add_argument("job", choices=sorted([*JOBS, *STREAMS]))
+    parser.add_argument("--data", required=True, help="folder of the Parquet input tables, or of the feed")
+    parser.add_argument("--out", required=True, help="folder for the job's outputs, new unless a stream goes on")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--size", default="24 hours", help="window size of a stream")
+    parser.add_argument("--checkpoint", default=None, help="checkpoint folder of a stream")
+    parser.add_argument("--end", action="store_true", help="mark a stream's feed as finished")
     args = parser.parse_args(argv)
     spark = build_session(f"tardy-{args.job}", master=args.master)
     try:
-        JOBS[args.job](spark, args.data, args.out)
+        if args.job in JOBS:
+            JOBS[args.job](spark, args.data, args.out)
+            return
+        start, stream = STREAMS[args.job]
+        if args.end:
+            streams.end_text_feed(spark, args.data, stream, args.size)
+        start(spark, args.data, args.out, args.checkpoint, args.size, text=True).awaitTermination()
     finally:
         spark.stop()
 

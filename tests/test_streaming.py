@@ -101,3 +101,25 @@ def test_checkpoint_root_reads_the_session_setting(spark):
     from tardy.session import checkpoint_root
 
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_written_feeds_stream_to_the_last_window(spark, data_root, scratch):
+    from tardy.plans import average_delay, feed, top_reasons
+
+    data = f"{data_root}/sf0.001"
+    feed.run_feed_lines(spark, data, f"{scratch}/feed")
+    for stream in ("delay", "reason"):
+        jobs.end_text_feed(spark, f"{scratch}/feed/{stream}", stream, "30 days")
+    for size, name in (("24 hours", "daily"), ("30 days", "monthly")):
+        for _ in range(2):  # the second run finds nothing new
+            jobs.start_avg_delay_stream(spark, f"{scratch}/feed/delay", f"{scratch}/{name}", size=size,
+                                        text=True).awaitTermination()
+        rows = spark.read.parquet(*glob.glob(f"{scratch}/{name}/rows/batch=*"))
+        want = average_delay.avg_delay_report(spark, data, size)
+        keys = ["window_start", "boro", "events"]
+        assert rows.count() == want.count() == rows.join(want, keys).count() > 0
+    jobs.start_top_reasons_stream(spark, f"{scratch}/feed/reason", f"{scratch}/top",
+                                  text=True).awaitTermination()
+    top = spark.read.parquet(*glob.glob(f"{scratch}/top/rows/batch=*"))
+    want = top_reasons.top_reasons_report(spark, data).select(*top.columns)
+    assert top.count() == want.count() and top.exceptAll(want).count() == 0
