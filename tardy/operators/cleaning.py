@@ -77,6 +77,7 @@ class Cleaned:
 
     events: DataFrame
     rejected: DataFrame
+    tagged: DataFrame
 
 
 def clean_delay_events(raw: DataFrame, id_col: str = "report_id", end_times: bool = True,
@@ -89,7 +90,7 @@ def clean_delay_events(raw: DataFrame, id_col: str = "report_id", end_times: boo
     rejected = tagged.filter(F.col("reject_reason").isNotNull()).select(
         F.lit(DELAY_MODE).alias("mode"), id_col, "occurred_on", "boro", "reason", "delay_text",
         "reject_reason")
-    return Cleaned(events, rejected)
+    return Cleaned(events, rejected, tagged)
 
 
 def clean_reason_events(raw: DataFrame, id_col: str = "report_id") -> Cleaned:
@@ -101,7 +102,7 @@ def clean_reason_events(raw: DataFrame, id_col: str = "report_id") -> Cleaned:
     rejected = tagged.filter(F.col("reject_reason").isNotNull()).select(
         F.lit(REASON_MODE).alias("mode"), id_col, "occurred_on", "boro", "reason", "delay_text",
         "reject_reason")
-    return Cleaned(events, rejected)
+    return Cleaned(events, rejected, tagged)
 
 
 def outcomes(raw: DataFrame, end_times: bool = True, skip_empty: bool = True) -> DataFrame:

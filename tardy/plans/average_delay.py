@@ -13,7 +13,7 @@ from tardy.operators import cleaning as clean_ops
 from tardy.operators.render import avg_report_lines
 from tardy.operators.windows import gather_window, windowed_avg
 from tardy.sources.feed import decode_delay_lines
-from tardy.sources.sinks import write_lines, write_table
+from tardy.sources.sinks import computed_once, write_lines, write_table
 from tardy.sources.tables import read_incidents, read_table
 
 DAY, HOUR, WEEK, MONTH = "24 hours", "1 hour", "7 days", "30 days"
@@ -79,10 +79,11 @@ def run_avg_delay_report(spark: SparkSession, data_dir: str, out_dir: str,
     """Write the report lines, the typed averages and the quarantined rows under ``out_dir``."""
     cleaned = cleaned_delays(spark, data_dir)
     averages = average_delays(cleaned.events, size)
-    write_table(averages, f"{out_dir}/averages")
-    write_lines(avg_report_lines(gather_window(averages, "boro", "avg_delay_min")),
-                f"{out_dir}/lines", order_by=("window_start",))
-    write_table(cleaned.rejected, f"{out_dir}/rejected")
+    with computed_once(cleaned.tagged, averages):
+        write_table(averages, f"{out_dir}/averages")
+        write_lines(avg_report_lines(gather_window(averages, "boro", "avg_delay_min")),
+                    f"{out_dir}/lines", order_by=("window_start",))
+        write_table(cleaned.rejected, f"{out_dir}/rejected")
 
 
 def avg_delay_from_lines(spark: SparkSession, data_dir: str, size: str = DAY) -> DataFrame:

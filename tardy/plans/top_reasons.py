@@ -17,7 +17,7 @@ from tardy.operators.ranking import ranked_lists, rankings_by_window, top_n
 from tardy.operators.render import top_report_lines
 from tardy.operators.windows import windowed_count
 from tardy.sources.feed import decode_reason_lines
-from tardy.sources.sinks import write_lines, write_table
+from tardy.sources.sinks import computed_once, write_lines, write_table
 from tardy.sources.tables import read_incidents, read_table
 
 DAY, HOUR, WEEK = "24 hours", "1 hour", "7 days"
@@ -97,10 +97,11 @@ def run_top_reasons_report(spark: SparkSession, data_dir: str, out_dir: str,
     """Write report lines, typed rankings and quarantined rows under ``out_dir``."""
     cleaned = cleaned_reasons(spark, data_dir)
     ranked = top_reasons(cleaned.events, size)
-    write_table(ranked, f"{out_dir}/rankings")
-    lines = top_report_lines(rankings_by_window(ranked))
-    write_lines(lines, f"{out_dir}/lines", order_by=("window_start",))
-    write_table(cleaned.rejected, f"{out_dir}/rejected")
+    with computed_once(cleaned.tagged, ranked):
+        write_table(ranked, f"{out_dir}/rankings")
+        lines = top_report_lines(rankings_by_window(ranked))
+        write_lines(lines, f"{out_dir}/lines", order_by=("window_start",))
+        write_table(cleaned.rejected, f"{out_dir}/rejected")
 
 
 def top_reasons_from_lines(spark: SparkSession, data_dir: str, size: str = DAY) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import json
 
-from tardy.plans import average_delay, metrics, reconcile, top_reasons
+from tardy.plans import average_delay, csv_exports, feed, metrics, reconcile, top_reasons
 
 
 def test_report_jobs_write_lines_and_quarantine(spark, data_root, scratch):
@@ -30,3 +30,30 @@ def test_reconcile_and_export_jobs_write_tables(spark, data_root, scratch):
     assert files
     record = json.loads(open(files[0], encoding="utf-8").readline())
     assert {"log_id", "name", "mean", "points"} <= set(record)
+
+
+def test_csv_job_writes_what_the_single_queries_return(spark, data_root, scratch, monkeypatch):
+    data, built = f"{data_root}/sf0.001", []
+    records = csv_exports.csv_records
+    monkeypatch.setattr(csv_exports, "csv_records", lambda *a: built.append(a) or records(*a))
+    csv_exports.run_csv_reports(spark, data, f"{scratch}/csv")
+    assert len(built) == 1
+    for folder, query in (("feed_delay", csv_exports.csv_feed_delay_lines),
+                          ("feed_reason", csv_exports.csv_feed_reason_lines)):
+        written = [r.value for r in spark.read.text(f"{scratch}/csv/{folder}").collect()]
+        assert written == [r.line for r in query(spark, data).orderBy("file_id", "line_no").collect()]
+    days = csv_exports.csv_avg_delay_report(spark, data).select("window_start").distinct().count()
+    assert spark.read.text(f"{scratch}/csv/avg_delay_lines").count() == days
+    assert (spark.read.parquet(f"{scratch}/csv/short_records").count()
+            == csv_exports.bad_csv_records(spark, data).count())
+    assert spark.read.parquet(f"{scratch}/csv/rejected").select("mode").distinct().count() == 2
+
+
+def test_feed_job_writes_lines_in_event_order(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    feed.run_feed_lines(spark, data, f"{scratch}/feed")
+    for stream, query in (("delay", feed.feed_delay_lines), ("reason", feed.feed_reason_lines)):
+        lines = [r.value for r in spark.read.text(f"{scratch}/feed/{stream}").collect()]
+        times = [int(line.split(" ")[0]) for line in lines]
+        assert times == sorted(times) and sorted(lines) == sorted(
+            r.line for r in query(spark, data).collect())
