@@ -16,7 +16,7 @@ from tardy.sources.tables import read_table
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
                "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
                "array<bigint>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string())}
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -30,13 +30,17 @@ def batch_of(columns: dict[str, str], values: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=list(columns))
 
 
-def slices_of(batch: pa.RecordBatch, text_at: int | None,
+def slices_of(batch: pa.RecordBatch, text_at: int | None, struct: str | None = None,
               limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch that hold about ``limit`` bytes of text each."""
+    """Consecutive slices of a batch that hold about ``limit`` bytes of text each.
+
+    ``text_at`` is the text's place among the columns, or among the fields of column ``struct``.
+    """
     if text_at is None or not batch.num_rows:
         yield batch
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy()
+    texts = batch.column(struct).field(text_at) if struct else batch.column(text_at)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
     group = np.cumsum(sizes, dtype=np.int64) // limit
     starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, stop in zip(starts, starts[1:]):

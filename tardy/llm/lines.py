@@ -8,7 +8,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm.batches import batch_of, ddl, documents, id_and_text, stored, unpacked
+from tardy.llm.batches import (batch_of, ddl, documents, id_and_text, slices_of, stored,
+                               unpacked)
 
 BLANKS = b" \t\n\x0b\x0c\r"
 MIN_CHARS = 40
@@ -32,7 +33,7 @@ def key_hash(line: bytes, min_chars: int) -> bytes | None:
 def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per document and distinct key of at least ``min_chars`` code points."""
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices_of(whole, 1)):
             owners, hashes = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                     batch.column("text").to_pylist()):
@@ -84,7 +85,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     row_type = joined.schema["row"].dataType.simpleString()
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices_of(whole, text_at, "row")):
             kept, total, dropped = [], [], []
             for text, high, low in zip(batch.column("row").field(text_at).to_pylist(),
                                        batch.column("high").to_pylist(),

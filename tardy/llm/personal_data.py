@@ -262,7 +262,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     text_at = docs.columns.index("text")
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices_of(whole, text_at, "row")):
             texts = [text and masked(text, spans_of(text, classifier)[1])
                      for text in batch.column("row").field(text_at).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())],

@@ -11,7 +11,7 @@ SPLIT = regex.compile(
 # A blank before anything but white space always starts a new match of SPLIT.
 BEFORE_WORD = regex.compile(r" (?=\S)")
 OTHER_BLANK = regex.compile(r" (?!\S)")
-MAX_ENTRIES = 1_000_000
+MAX_ENTRIES = 500_000
 
 
 def sections_of(text: str) -> list[str]:
