@@ -28,6 +28,7 @@ OPEN_SEQUENCES = 4096
 PIECES_PER_TASK = 200_000
 PIECE_COLUMNS = {"doc_id": "bigint", "piece": "int", "start": "bigint", "length": "bigint",
                  "ids": "binary"}
+PLACE_COLUMNS = {"number": "bigint", "sequence_id": "bigint", "offset": "bigint"}
 
 
 def byte_letters() -> dict[int, str]:
@@ -127,41 +128,43 @@ class OpenSequences:
 
 def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY,
          open_sequences: int = OPEN_SEQUENCES, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
-    """``pieces`` (stored rows) with ``sequence_id`` and ``offset``.
+    """``pieces`` with ``sequence_id`` and ``offset``.
 
     Each task packs a random share of the pieces, longest first, so short ones fill the gaps; the
     number of tasks follows the number of pieces, so few sequences stay part-filled. Lengths must
     be between 1 and ``capacity``. Other columns pass through; none pieces give no rows.
+
+    Pieces are stored and numbered; only numbers and lengths go through the packing tasks, in an
+    order without ties, so a task that runs again packs the same way.
     """
-    tasks = max(1, -(-pieces.count() // pieces_per_task))
-    key = F.pmod(F.xxhash64(*[c for c, t in pieces.dtypes if t in ("bigint", "int")]), F.lit(tasks))
-    dealt = (pieces.select(F.struct(*[pieces[c] for c in pieces.columns]).alias("row"),
-                           pieces[length_col].cast("int").alias("length"), key.alias("task"))
-             .repartition(tasks, "task").sortWithinPartitions("task", F.desc("length")))
-    row_type = dealt.schema["row"].dataType.simpleString()
+    rows = stored(pieces.select(F.struct(*[pieces[c] for c in pieces.columns]).alias("row"),
+                                pieces[length_col].cast("int").alias("length"),
+                                F.monotonically_increasing_id().alias("number")))
+    tasks = max(1, -(-rows.count() // pieces_per_task))
+    share = F.pmod(F.xxhash64("number"), F.lit(tasks)).cast("int")
+    dealt = (rows.select("number", "length", share.alias("task")).repartition(tasks, "task")
+             .sortWithinPartitions("task", F.desc("length"), "number"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, space = None, None
         for batch in batches:
-            placed = []
+            placed = {"sequence_id": [], "offset": []}
             for length, number in zip(batch.column("length").to_pylist(),
                                       batch.column("task").to_pylist()):
                 if number != task:
                     task, space = number, OpenSequences(capacity, open_sequences)
                 sequence, offset = space.place(length)
-                placed.append(((task << 40) + sequence, offset))
-            sequences, offsets = zip(*placed) if placed else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(sequences, pa.int64()),
-                 pa.array(offsets, pa.int64())], names=["row", "sequence_id", "offset"])
+                placed["sequence_id"].append((task << 40) + sequence)
+                placed["offset"].append(offset)
+            yield batch_of(PLACE_COLUMNS, {"number": batch.column("number"), **placed})
 
-    packed = dealt.mapInArrow(run, f"row {row_type}, sequence_id bigint, offset bigint")
-    return packed.select("row.*", "sequence_id", "offset")
+    return (rows.join(dealt.mapInArrow(run, ddl(PLACE_COLUMNS)), "number")
+            .select("row.*", "sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Token pieces of ``docs`` and their places in training sequences."""
-    return pack(stored(token_pieces(docs, with_ids=with_ids)))
+    return pack(token_pieces(docs, with_ids=with_ids))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
