@@ -37,8 +37,11 @@ MORE_PHRASES = {
     "creative commons attribution": "cc-by",
 }
 TAG_WORDS = "spdx license identifier"
-TAG_LINE = re.compile(r"SPDX-License-Identifier[ \t]*:[ \t]*([^\r\n]*)", re.IGNORECASE)
-EXPRESSION_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+TAG = re.compile(r"SPDX-License-Identifier[ \t]*:", re.IGNORECASE)
+EXPRESSION_TOKEN = re.compile(
+    r"[()]|(?:DocumentRef-[A-Za-z0-9.-]+:)?[A-Za-z0-9][A-Za-z0-9.+-]*", re.IGNORECASE)
+# What may stand before a part of an expression: blanks, quotation marks and emphasis.
+EXPRESSION_GAP = re.compile(r"[ \t\"'`*]*")
 # How far a licence restricts reuse, from 0 (free) to 1 (no reuse), by the start of its name.
 RESTRICTIONS = {
     "public-domain": 0.0, "cc0": 0.0, "unlicense": 0.0,
@@ -64,6 +67,38 @@ def restriction(name: str) -> float:
     return RESTRICTIONS[max(known, key=len)] if known else UNKNOWN_RESTRICTION
 
 
+def leading_expression(text: str, at: int = 0) -> str:
+    """The longest well-formed expression that starts at ``at``, or an empty text.
+
+    It ends where no operator follows a complete operand, at other characters than those of
+    EXPRESSION_GAP, and at a full stop, which is left out.
+    """
+    tokens: list[str] = []
+    complete = depth = 0
+    operand_next = True
+    while token := EXPRESSION_TOKEN.match(text, EXPRESSION_GAP.match(text, at).end()):
+        at = token.end()
+        name = token.group().rstrip(".-")
+        if name == "(":
+            if not operand_next:
+                break
+            depth += 1
+        elif name == ")":
+            if operand_next or not depth:
+                break
+            depth -= 1
+        elif (name.lower() in PRECEDENCE) == operand_next:
+            break
+        else:
+            operand_next = not operand_next
+        tokens.append(name)
+        if not (operand_next or depth):
+            complete = len(tokens)
+        if name != token.group():
+            break
+    return " ".join(tokens[:complete])
+
+
 def evaluate(expression: str) -> tuple[list[str], float] | None:
     """Licences named in an expression and the restriction it comes to; None if it is malformed.
 
@@ -138,9 +173,10 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
             tagged = True
     levels = [restriction(label) for label in base | labels]
     expression = None
-    for found in TAG_LINE.findall(text) if tagged else ():
+    for tag in TAG.finditer(text) if tagged else ():
+        found = leading_expression(text, tag.end())
         if (result := evaluate(found)) is not None:
-            expression = expression or " ".join(EXPRESSION_TOKEN.findall(found))
+            expression = expression or found
             labels.update(result[0])
             levels.append(result[1])
     return (len(words), len(places), places[0] if places else None, places[-1] if places else None,
@@ -152,8 +188,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per input row: notice places, labels, expression and restriction score.
 
     ``first_word`` and ``last_word`` are the smallest and largest start of a base phrase, in words
-    from 0, or null. ``expression`` is the first well-formed expression behind an identifier tag,
-    else null; malformed ones are passed over. ``score`` is the strictest restriction found, 0
+    from 0, or null. ``expression`` is the first well-formed expression right behind an identifier
+    tag, else null; other text may follow it. ``score`` is the strictest restriction found, 0
     where nothing is found. Null and empty texts have no words and empty label lists; repeated
     rows give repeated results; other columns are not read.
     """

@@ -81,6 +81,18 @@ def test_expressions(text, value):
     assert (found and found[1]) == value
 
 
+@pytest.mark.parametrize("text,expression,labels", [
+    ("SPDX-License-Identifier: MIT Copyright 2020 A. Person", "MIT", "mit"),
+    ("/* SPDX-License-Identifier: GPL-2.0 */ int main", "GPL-2.0", "gpl-2.0"),
+    ("SPDX-License-Identifier: (MIT OR ISC) AND (BSD-3-Clause", "( MIT OR ISC )", "isc,mit"),
+    ("SPDX-License-Identifier: MIT. Or SPDX-License-Identifier: ISC x", "MIT", "isc,mit"),
+    ("SPDX-License-Identifier: */ int main", None, ""),
+    ("SPDX-License-Identifier:\nMIT", None, "")])
+def test_text_may_follow_an_expression(text, expression, labels):
+    found = licences.scan_text(text, licences.build_automaton())
+    assert (found[6], found[5]) == (expression, labels)
+
+
 def test_shared_lines_go_from_all_but_the_largest_id(spark):
     line = "This Line is shared by many documents, é or not"
     rows = [(i, f"own {i}\n  {line.upper() if i % 2 else line} \nend") for i in range(6)]
