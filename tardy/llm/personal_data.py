@@ -1,7 +1,7 @@
 """Personal data in texts by weak supervision.
 
-Strict patterns always count. Further candidates (numbers that look like local phone numbers, long
-keys) are judged: a pattern, a gazetteer, a context and a shape labeler vote on every candidate of
+Strict patterns always count. Further candidates (numbers that look like local phone numbers, card
+and phone numbers that run into a neighbouring number, long keys) are judged: a pattern, a gazetteer, a context and a shape labeler vote on every candidate of
 the corpus, expectation-maximisation estimates how reliable each labeler is from how they agree,
 and a logistic span classifier, trained on the resulting probabilities, decides.
 """
@@ -28,6 +28,11 @@ DIGIT = re.compile(r"[0-9]")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+CARD_DIGITS = (12, 19)
+PHONE_DIGITS = (9, 15)
+# Cards are written in groups of at least so many digits; shorter ones are dates or months.
+CARD_GROUP = 3
+DIGITS = re.compile(r"[0-9]+")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}")
 
@@ -88,7 +93,7 @@ def base_spans(text: str) -> list[Span]:
     spans = [(start, 0, end) for start, end in emails(text)]
     if DIGIT.search(text):
         spans += [(start, 1, end) for start, end in addresses(text)]
-        for kind, pattern, least, most in ((2, CARD, 12, 19), (3, PHONE, 9, 15)):
+        for kind, pattern, (least, most) in ((2, CARD, CARD_DIGITS), (3, PHONE, PHONE_DIGITS)):
             for found in pattern.finditer(text):
                 digits = "".join(DIGIT.findall(found.group()))
                 if least <= len(digits) <= most and (kind == 3 or luhn(digits)):
@@ -96,11 +101,69 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def cards_within(text: str, start: int, end: int) -> list[Span]:
+    """Card numbers among the digit groups of a longer chain of numbers; none overlap.
+
+    Runs of groups with a card's length and check digit count; those that start like an issuer's
+    cards come first, then longer ones.
+    """
+    groups = [m.span() for m in DIGITS.finditer(text, start, end)]
+    found = []
+    for first in range(len(groups)):
+        digits = ""
+        for last in range(first, len(groups)):
+            group = text[slice(*groups[last])]
+            if len(group) < CARD_GROUP or len(digits) + len(group) > CARD_DIGITS[1]:
+                break
+            digits += group
+            if len(digits) >= CARD_DIGITS[0] and luhn(digits):
+                found.append((not digits.startswith(CARD_STARTS), -len(digits), first, last))
+    spans, taken = [], set()
+    for _, _, first, last in sorted(found):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            spans.append((groups[first][0], 2, groups[last][1]))
+    return spans
+
+
+def phone_within(text: str, start: int, end: int) -> list[Span]:
+    """The phone number at the start of a longer chain of numbers.
+
+    Of the ends that give a phone number's length, the one before the widest gap counts, then one
+    before a blank, then the last.
+    """
+    groups, n, ends = DIGITS.finditer(text, start, end), 0, []
+    before = next(groups)
+    for group in groups:
+        n += len(before.group())
+        if n > PHONE_DIGITS[1]:
+            break
+        if n >= PHONE_DIGITS[0]:
+            gap = text[before.end():group.start()]
+            ends.append((len(gap), " " in gap, before.end()))
+        before = group
+    return [(start, 3, max(ends)[2])] if ends else []
+
+
+def numbers_within(text: str) -> list[Span]:
+    """Card and phone numbers inside matches that are no card or phone number as a whole."""
+    spans = []
+    for pattern, (least, most), within in ((CARD, CARD_DIGITS, cards_within),
+                                           (PHONE, PHONE_DIGITS, phone_within)):
+        for found in pattern.finditer(text):
+            if found.end() - found.start() > least:
+                digits = "".join(DIGITS.findall(found.group()))
+                if len(digits) > most or pattern is CARD and len(digits) > least and not luhn(digits):
+                    spans += within(text, *found.span())
+    return spans
+
+
 def further_candidates(text: str, base: list[Span]) -> list[Span]:
     """Candidates that strict patterns miss and that overlap none of their spans."""
     if not DIGIT.search(text):
         return []
-    found = [(m.start(), 3, m.end()) for m in LOCAL_PHONE.finditer(text)]
+    found = numbers_within(text)
+    found += [(m.start(), 3, m.end()) for m in LOCAL_PHONE.finditer(text)]
     found += [(m.start(), 4, m.end()) for m in SECRET.finditer(text)
               if DIGIT.search(m.group()) and re.search("[A-Za-z]", m.group())]
     free, taken, i = [], 0, 0
@@ -127,8 +190,10 @@ def votes(text: str, span: Span, strict: bool) -> str:
     before = text[max(0, start - CONTEXT_CHARS):start]
     context = True if CUES.search(before) else False if COUNTER_CUES.search(before) else None
     shape = len(set(value)) >= 6 if kind != 1 else None
-    given = (strict or (kind == 4 and bool(re.fullmatch("[0-9a-f]{32,}", value))), gazetteer,
-             context, shape)
+    # Cards and phone numbers cut out of longer chains have passed the strict patterns' checks.
+    pattern = (strict or kind == 2 or (kind == 3 and value.startswith("+"))
+               or (kind == 4 and bool(re.fullmatch("[0-9a-f]{32,}", value))))
+    given = (pattern, gazetteer, context, shape)
     marks = "".join("-" if v is None else str(int(v)) for v in given)
     return f"{kind}{marks}{min(3, len(value) // 12)}"
 

@@ -205,6 +205,21 @@ def test_strict_spans_and_masking():
     assert personal_data.base_spans("@@@" * 50_000 + "9" * 50_000) == []
 
 
+def test_numbers_that_run_into_others_are_found(spark):
+    """All numbers are made up for the test."""
+    rows = [(1, "card 4111 1111 1111 1111 12/27"), (2, "call +49 30 1234567 - 12.05.2024"),
+            (3, "pay 4111-1111-1111-1111 5500-0000-0000-0004 now"), (4, "table 1 2 3 4 5 6 7 8 9 10 11 12")]
+    rows += [(i, f"mail a{i}@b.org, card 4012 8888 8888 1881, phone +1 555 010 {i}") for i in range(1000, 1020)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(
+        docs, personal_data.train_classifier(docs)).collect()}
+    assert [found[i]["spans"] for i in (1, 2, 3, 4)] == [
+        "card:5:24", "phone:5:19", "card:4:23,card:24:43", ""]
+    assert all(found[i]["base_spans"] == "" for i in (1, 2, 3, 4))
+    out = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(docs).collect()}
+    assert out[1] == "card <card> 12/27" and out[2] == "call <phone> - 12.05.2024"
+
+
 def test_search_matches_brute_force(spark):
     dice = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(dice.normal(size=(400, 6)).round(1))]
