@@ -27,6 +27,9 @@ HASHES = 2
 MIN_SHARE = 2e-6
 MAX_RATIO = 8.0
 MAX_TRAINING_ROWS = 40_000
+# A text with this many n-grams is in no learned language if a smaller share of them is known.
+MIN_EVIDENCE = 50
+MIN_FAMILIAR = 0.1
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 GRAM_COLUMNS = {"lang": "string", "gram": "bigint", "n": "bigint"}
 COLUMNS = {"doc_id": "bigint", "lang_pred": "string", "score": "double"}
@@ -41,11 +44,15 @@ def letter_table() -> np.ndarray:
 def grams_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed n-grams of lower-case texts, the text each belongs to, and which texts have letters.
 
-    Anything but a letter counts as a blank; n-grams of fewer than two letters are left out.
+    Anything but a letter counts as a blank, and so does what lies before and after a text; n-grams
+    of fewer than two letters are left out.
     """
-    codes = np.frombuffer("\0".join([*(t.lower() for t in texts), "\0" * GRAM])
+    texts = [t.lower() for t in texts]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    blocks = sizes + 1 + GRAM  # a blank before each text and enough after it to end its n-grams
+    starts = np.cumsum(blocks) - blocks
+    codes = np.frombuffer("".join([f"\0{t}{GRAM * chr(0)}" for t in texts])
                           .encode("utf-32-le", "surrogatepass"), np.uint32)
-    breaks = codes == 0
     letters = letter_table()[codes]
     codes = np.where(letters, codes, 0).astype(np.uint64)
     n = len(codes) - GRAM + 1
@@ -54,13 +61,9 @@ def grams_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for i in range(GRAM):
         gram = gram * np.uint64(0x100000001B3) + codes[i:i + n]
         count += letters[i:i + n]
-    lengths = np.fromiter((len(t.lower()) + 1 for t in texts), np.int64, len(texts))
-    ends = np.cumsum(lengths)
-    owner = np.repeat(np.arange(len(texts)), lengths)[:n]
-    has_letter = np.add.reduceat(letters[:ends[-1]].astype(np.int64), ends - lengths) > 0
-    keep = count[:len(owner)] >= 2
-    keep &= ~breaks[1:len(owner) + 1]
-    return gram[:len(owner)][keep], owner[keep], has_letter
+    owner = np.repeat(np.arange(len(texts)), blocks)[:n]
+    keep = (count >= 2) & (np.arange(n) <= np.repeat(starts + sizes, blocks)[:n])
+    return gram[keep], owner[keep], np.add.reduceat(letters.astype(np.int64), starts) > 0
 
 
 def positions(gram: np.ndarray, size: int) -> list[np.ndarray]:
@@ -85,22 +88,21 @@ def gram_counts(rows: DataFrame) -> DataFrame:
 class LanguageFilters:
     """Bit-sliced Bloom filters: ``masks[position, word]`` has a bit for each language."""
 
-    def __init__(self, languages: list[str], slots: list[tuple[int, int]], size: int = POSITIONS):
+    def __init__(self, languages: list[str], slots: pa.Table | None, size: int = POSITIONS):
         self.languages = languages
         self.masks = np.zeros((max(1, -(-len(languages) // 64)), size), np.uint64)
         if slots:
-            position, language = np.array(slots).T
-            np.bitwise_or.at(self.masks, (language // 64, position),
-                             np.uint64(1) << (language % 64).astype(np.uint64))
+            word, position, mask = (slots.column(c).to_numpy() for c in ("word", "position", "mask"))
+            self.masks[word, position] = mask.view(np.uint64)
         filled = [((self.masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean()
                   for i in range(len(languages))]
         self.false_positives = np.array(filled) ** HASHES
 
-    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and language the corrected share of n-grams; and which texts have letters."""
+    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: each language's corrected share of n-grams, their number, any letters."""
         gram, owner, has_letter = grams_of(texts)
         places = positions(gram, self.masks.shape[1])
-        total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+        total = np.bincount(owner, minlength=len(texts))
         found = np.zeros((len(texts), len(self.languages)))
         for word, masks in enumerate(self.masks):
             mask = masks[places[0]]
@@ -110,18 +112,23 @@ class LanguageFilters:
                 bit = (mask >> np.uint64(i % 64)) & np.uint64(1)
                 found[:, i] = np.bincount(owner, weights=bit, minlength=len(texts))
         wrong = np.minimum(self.false_positives, 0.999)
-        return np.maximum((found / total[:, None] - wrong) / (1 - wrong), 0), has_letter
+        return np.maximum((found / np.maximum(total, 1)[:, None] - wrong) / (1 - wrong), 0), total, has_letter
 
     def decide(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language of each text and its part of all languages' shares."""
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        shares, has_letter = self.shares(texts)
+        shares, _, has_letter = self.shares(texts)
         names = [self.languages[best] if ok else UNKNOWN
                  for best, ok in zip(shares.argmax(axis=1), has_letter)]
         part = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
         return names, np.where(has_letter, np.clip(part, 0, 1), 0.0)
 
+    def familiar(self, texts: list[str]) -> np.ndarray:
+        """Which texts are in a learned language, or too short to tell but with letters."""
+        shares, total, has_letter = self.shares(texts)
+        return has_letter & ((total < MIN_EVIDENCE) | (shares.max(axis=1) >= MIN_FAMILIAR))
+
 
 def train_filters(rows: DataFrame, lang_col: str = "lang", text_col: str = "text",
                   id_col: str = "doc_id", max_rows: int = MAX_TRAINING_ROWS) -> LanguageFilters:
@@ -136,7 +143,7 @@ def train_filters(rows: DataFrame, lang_col: str = "lang", text_col: str = "text
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageFilters([], [])
+        return LanguageFilters([], None)
     share = F.lit(0.0)
     for lang in languages:
         share = F.when(F.col("lang") == lang, min(1.0, max_rows / sizes[lang])).otherwise(share)
@@ -160,8 +167,10 @@ def train_filters(rows: DataFrame, lang_col: str = "lang", text_col: str = "text
         return step
 
     slots = map_batches(kept.select("gram", "lang"),
-                        {"position": "bigint", "language": "bigint"}, make).distinct()
-    return LanguageFilters(languages, [tuple(r) for r in slots.collect()])
+                        {"position": "bigint", "language": "bigint"}, make)
+    masks = slots.groupBy("position", F.expr("language div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(language % 64)))").alias("mask"))
+    return LanguageFilters(languages, masks.toArrow())  # POSITIONS rows for 64 languages at most
 
 
 def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
@@ -196,9 +205,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose text is in a language, not ``und``; all columns stay as they are.
+    """Rows of ``docs`` whose text is in a language; all columns stay as they are.
 
-    Learns from the rows' own ``lang``; where no row has one, all rows stay.
+    Learns from the rows' own ``lang``. Texts without a letter go, and so do those whose n-grams
+    no learned language contains; texts too short to tell stay. Where no row has a ``lang``, all
+    rows stay.
     """
     filters = train_filters(docs)
     if not filters.languages:
@@ -211,7 +222,6 @@ def with_known_language(docs: DataFrame) -> DataFrame:
             for batch in slices_of(whole, text_at):
                 texts = [t or "" for t in batch.column(text_at).to_pylist()]
                 if texts:
-                    names, _ = shared.value.decide(texts)
-                    yield batch.filter(pa.array([name != UNKNOWN for name in names]))
+                    yield batch.filter(pa.array(shared.value.familiar(texts)))
 
     return docs.mapInArrow(run, docs.schema)

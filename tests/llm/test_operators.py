@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import struct
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -163,14 +165,24 @@ def byte_pairs_split() -> str:
     return SPLIT.pattern
 
 
-def test_packing_places_every_token_once(docs):
+def test_packing_places_every_token_once(spark, docs):
     from tokenizers import Tokenizer
 
-    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    known.encode_special_tokens = True
+    docs = docs.union(spark.createDataFrame(
+        [(2000, "a <|endoftext|> b's 42\n" + " " * 300_000 + "end" + "\n " * 9_000,
+          None, None, None, None)], SCHEMA))
     placed = packing.pack_documents(docs).collect()
-    expected = Counter((i, len(known.encode(t, add_special_tokens=False).ids) + 1)
-                       for i, t in texts(docs))
-    assert sum(r["length"] for r in placed) == sum(n * c for (_, n), c in expected.items())
+    expected = Counter()
+    for doc_id, text in texts(docs):
+        ids = [*known.encode(text, add_special_tokens=False).ids, 0]
+        first = (len(ids) - 1) % packing.CAPACITY + 1
+        for i, start in enumerate([0, *range(first, len(ids), packing.CAPACITY)]):
+            part = ids[start:start + packing.CAPACITY if i else first]
+            expected[doc_id, i, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))] += 1
+    assert expected == Counter((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"])
+                               for r in placed)
     sequences = defaultdict(list)
     for r in placed:
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -195,6 +207,23 @@ def test_held_out_languages_are_recognised(spark):
     assert {r["doc_id"] for r in odd if r["lang_pred"] == "und"} == {1000, 1001, 1002, 1003}
 
 
+def test_language_of_a_text_does_not_depend_on_its_neighbours(spark):
+    rows = made_texts(300)
+    filters = language.train_filters(spark.createDataFrame(rows, SCHEMA))
+    texts = [r[1][:12] for r in rows] + ["", "a", "1", "\0b"]
+    names, scores = filters.decide(texts)
+    alone = [filters.decide([t]) for t in texts]
+    assert names == [n[0] for n, _ in alone] and list(scores) == [s[0] for _, s in alone]
+
+
+def test_only_long_texts_of_unknown_languages_go(spark):
+    rows = made_texts(300) + [(900, "Длинный текст на языке, которого никто не учил " * 4, None, None, None, 0),
+                              (901, "zyx wvu", None, None, None, 7), (902, "stone bridge", "en", None, None, 0)]
+    kept = {r["doc_id"] for r in language.with_known_language(
+        spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {r[0] for r in rows} - {900}
+
+
 def test_strict_spans_and_masking():
     text = "mail a.b@c-d.org now, 10.0.0.255.1 and 300.1.1.1 card 4111-1111-1111-1111 +1 (555) 010-9999 x"
     spans = personal_data.base_spans(text)
@@ -220,17 +249,35 @@ def test_numbers_that_run_into_others_are_found(spark):
     assert out[1] == "card <card> 12/27" and out[2] == "call <phone> - 12.05.2024"
 
 
-def test_search_matches_brute_force(spark):
+@pytest.mark.parametrize("sizes", [{}, {"rows_per_block": 40, "queries_per_block": 3}])
+def test_search_matches_brute_force(spark, sizes):
     dice = np.random.default_rng(3)
-    vectors = [(i, [float(x) for x in v]) for i, v in enumerate(dice.normal(size=(400, 6)).round(1))]
-    vectors += [(400, None), (401, [float("nan")] * 6), (402, vectors[0][1]), (None, [1.0] * 6)]
+    centres = 9 * dice.normal(size=(5, 6))
+    vectors = [(i, [float(x) for x in centres[i % 5] + v])
+               for i, v in enumerate(dice.normal(size=(400, 6)).round(1))]
+    vectors += [(400, None), (401, [float("nan")] * 6), (402, vectors[0][1]), (None, [1.0] * 6),
+                (403, [1.5e6] * 6), (450, [-3e9, 2.0 ** 40, 1.0, 0.0, 0.0, 7.0]), (404, [1e300] * 6),
+                (405, [1.0, None] * 3), *[(500 + i, vectors[50][1]) for i in range(90)]]
     frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
-    found = vector_search.search(frame, F.col("vec_id") % 50 == 0, k=7)
-    scaled = {i: np.floor(np.array(v) * 1024).astype(int) for i, v in vectors
-              if v and i is not None and np.isfinite(v).all()}
+    found = vector_search.search(frame, F.col("vec_id") % 50 == 0, k=7, **sizes)
+    scaled = {i: [math.floor(x * 1024) for x in v] for i, v in vectors
+              if v and i is not None and None not in v and np.isfinite(v).all()}
+
+    def score(a, b):
+        return max(-2**63, min(2**63 - 1, sum(x * y for x, y in zip(scaled[a], scaled[b]))))
+
     expected = {(q, rank + 1, i, -s) for q in scaled if q % 50 == 0 for rank, (s, i) in enumerate(
-        sorted((-int(scaled[q] @ v), i) for i, v in scaled.items() if i != q)[:7])}
+        sorted((-score(q, i), i) for i in scaled if i != q)[:7])}
     assert {tuple(r) for r in found.collect()} == expected
+    assert found.count() == len(expected)
+
+
+def test_search_without_rows_or_queries(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert vector_search.search(empty, F.col("vec_id") % 2 == 0).count() == 0
+    rows = spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<double>")
+    assert vector_search.search(rows, F.col("vec_id") % 2 == 0).count() == 0
+    assert vector_search.search(rows, F.col("vec_id") == 1).count() == 0
 
 
 def test_model_beats_single_word_counts_on_held_out_texts(spark):
