@@ -8,20 +8,23 @@ where the least space would remain, and the fullest open sequence closes first.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tardy.llm.batches import batch_of, ddl, documents, id_and_text, slices_of, stored, texts_of
-from tardy.llm.pieces import WordTable
+from tardy.llm.byte_pairs import RANK_FILE, read_ranks
+from tardy.llm.pieces import SPLIT
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+LONG_BLANK = re.compile(r"\s{10000}")
+WHOLE = r"(?s).+"
 CAPACITY = 2048
 END_ID = 0
 OPEN_SEQUENCES = 4096
@@ -31,31 +34,20 @@ PIECE_COLUMNS = {"doc_id": "bigint", "piece": "int", "start": "bigint", "length"
 PLACE_COLUMNS = {"number": "bigint", "sequence_id": "bigint", "offset": "bigint"}
 
 
-def byte_letters() -> dict[int, str]:
-    """How a byte-level vocabulary spells bytes: printable Latin-1 as itself, others from U+0100."""
-    kept = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in kept]
-    return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
-class Encoder:
-    """Token ids of words by the BPE model of a tokenizer file."""
-
-    def __init__(self, path: str):
-        self.model = Tokenizer.from_file(path).model
-        self.letters = byte_letters()
-
-    def __call__(self, words: list[str]) -> list[list[bytes]]:
-        tokenize = self.model.tokenize
-        return [[array("I", [t.id for t in tokenize(w.encode().decode("latin-1")
-                                                    .translate(self.letters))]).tobytes()
-                 for w in words]]
+@cache
+def encoding(folder: str, pattern: str) -> tiktoken.Encoding:
+    """Merge ranks with a split pattern; kept by the Python worker for its next tasks."""
+    return tiktoken.Encoding("corpus", pat_str=pattern, special_tokens={},
+                             mergeable_ranks=read_ranks(os.path.join(folder, RANK_FILE)))
 
 
-@cache
-def word_ids(path: str) -> WordTable:
-    """Words known so far; kept by the Python worker, so its next tasks start with them."""
-    return WordTable(Encoder(path))
+def token_ids(text: str, folder: str) -> bytes:
+    """Ids of a text, without special tokens, as little-endian unsigned 32-bit integers."""
+    if not LONG_BLANK.search(text):
+        return array("I", encoding(folder, SPLIT.pattern).encode_ordinary(text)).tobytes()
+    # The library's matcher overflows on such runs, so the text is split here.
+    encode = encoding(folder, WHOLE).encode_ordinary
+    return b"".join([array("I", encode(word)).tobytes() for word in SPLIT.findall(text)])
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -71,14 +63,12 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns |= {"ids": "binary"} if with_ids else {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-        table = word_ids(path)
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
         end = array("I", [END_ID]).tobytes()
         for batch in (part for whole in batches for part in slices_of(whole, 1)):
             out = {name: [] for name in columns}
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   table.values(texts_of(batch))[0]):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
+                ids = token_ids(text, folder) + end
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for i, (start, stop) in enumerate(zip(cuts, cuts[1:])):
