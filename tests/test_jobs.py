@@ -35,7 +35,7 @@ def test_reconcile_and_export_jobs_write_tables(spark, data_root, scratch):
 def test_csv_job_writes_what_the_single_queries_return(spark, data_root, scratch, monkeypatch):
     data, built = f"{data_root}/sf0.001", []
     records = csv_exports.csv_records
-    monkeypatch.setattr(csv_exports, "csv_records", lambda *a: built.append(a) or records(*a))
+    monkeypatch.setattr(csv_exports, "csv_records", lambda *a, **k: built.append(a) or records(*a, **k))
     csv_exports.run_csv_reports(spark, data, f"{scratch}/csv")
     assert len(built) == 1
     for folder, query in (("feed_delay", csv_exports.csv_feed_delay_lines),
