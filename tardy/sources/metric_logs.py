@@ -2,19 +2,23 @@
 
 A log body is an optional JSON header object followed by JSON arrays written
 back to back: a samples array ``[{"id": ..., "value": "..."}, ...]`` and then a
-one-string time array ``["<epoch seconds>"]``.  Each log is one row, so all of
-its parsing is done with array expressions inside that row; logs are parsed in
-parallel and no log is ever gathered with another.
+one-string time array ``["<epoch seconds>"]``.  Where each log is one row, all of
+its parsing is done with array expressions inside that row.  Log files are read in
+byte ranges instead, with one row per poll.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.sources.text_ranges import numbered, read_ranges
+
 # Numbers written as text in throughput logs and polls.
 METRIC_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 MISSING_NAME = "missing"
+# Where a poll ends and the next array begins.
+POLL_END = '"]['
 
 
 def metric_number(text: Column) -> Column:
@@ -103,21 +107,48 @@ def log_headers(logs: DataFrame) -> DataFrame:
     return logs.select("log_id", "file_name", log_name(F.col("body")).alias("name"))
 
 
+def _polls_in(texts: DataFrame, *keys: str) -> DataFrame:
+    """``keys, p``: the polls in each row's ``_cut`` pieces; ``p.seq`` counts them from 0."""
+    pieces = texts.select(*keys, _pieces(F.col("_cut")).alias("_kinds"))
+    return (pieces.select(*keys, F.explode_outer(_polls(F.col("_kinds"))).alias("p"))
+            .filter(F.col("p").isNotNull()))
+
+
+def _points_of(polls: DataFrame, *keys: str) -> DataFrame:
+    """``keys, metric_id, ts_s, value``: one row per complete sample of a poll."""
+    timed = polls.select(*keys, F.get(F.from_json(F.col("p.time"), "array<string>"), 0).alias("time_text"),
+                         F.col("p.samples").alias("samples"))
+    points = timed.select(*keys, poll_time(F.col("time_text")).alias("ts_s"),
+                          F.explode_outer(sample_points(F.col("samples"))).alias("s"))
+    return points.filter(F.col("ts_s").isNotNull() & F.col("s").isNotNull()).select(
+        *keys, F.col("s.metric_id").alias("metric_id"), "ts_s", F.col("s.value").alias("value"))
+
+
 def log_points(logs: DataFrame) -> DataFrame:
     """``log_id, name, seq, metric_id, ts_s, value``: one row per complete sample."""
     cut = logs.select("log_id", log_name(F.col("body")).alias("name"),
                       _split_arrays(F.col("body")).alias("_cut"))
-    pieces = cut.select("log_id", "name", _pieces(F.col("_cut")).alias("_kinds"))
-    polls = (pieces.select("log_id", "name", F.explode_outer(_polls(F.col("_kinds"))).alias("p"))
-             .filter(F.col("p").isNotNull()))
-    timed = polls.select("log_id", "name", F.col("p.seq").alias("seq"),
-                         F.get(F.from_json(F.col("p.time"), "array<string>"), 0).alias("time_text"),
-                         F.col("p.samples").alias("samples"))
-    points = timed.select("log_id", "name", "seq", poll_time(F.col("time_text")).alias("ts_s"),
-                          F.explode_outer(sample_points(F.col("samples"))).alias("s"))
-    return points.filter(F.col("ts_s").isNotNull() & F.col("s").isNotNull()).select(
-        "log_id", "name", "seq", F.col("s.metric_id").alias("metric_id"), "ts_s",
-        F.col("s.value").alias("value"))
+    polls = _polls_in(cut, "log_id", "name").withColumn("seq", F.col("p.seq"))
+    return _points_of(polls, "log_id", "name", "seq")
+
+
+def log_file_points(spark: SparkSession, path: str) -> DataFrame:
+    """``file, name, seq, metric_id, ts_s, value``: the points of the log files at ``path``.
+
+    A poll's time array is the only one that ends in ``"]``, so files are cut behind it and many
+    tasks read one log; only a poll has to fit in memory. Otherwise as :func:`log_points`.
+    """
+    parts = numbered(read_ranges(spark, path, POLL_END), "part_no", total="parts")
+    first, last = F.col("part_no") == 0, F.col("part_no") + 1 == F.col("parts")
+    # The separator took the end of the time array and the start of the next array.
+    text = F.concat(F.when(first, "").otherwise("["), "text", F.when(last, "").otherwise('"]'))
+    parts = parts.select("file", "block", "at", first.alias("first"), text.alias("text"))
+    cut = F.when(F.col("first"), _split_arrays(F.col("text"))).otherwise(
+        F.split("text", r"\]\[", -1))
+    polls = _polls_in(parts.select("file", "block", "at", cut.alias("_cut")), "file", "block", "at")
+    names = parts.filter("first").select("file", log_name(F.col("text")).alias("name"))
+    return (_points_of(numbered(polls, "seq"), "file", "seq").join(names, "file")
+            .select("file", "name", F.col("seq").cast("int").alias("seq"), "metric_id", "ts_s", "value"))
 
 
 def poll_points(polls: DataFrame) -> DataFrame:

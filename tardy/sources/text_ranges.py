@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PLACE = ["file", "block", "at"]
-
 
 def read_ranges(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
     """``file, block, at, text``: what lies between separators in the files at ``path``.
@@ -21,15 +19,18 @@ def read_ranges(spark: SparkSession, path: str, separator: str = "\n") -> DataFr
                        F.monotonically_increasing_id().alias("at"), F.col("value").alias("text"))
 
 
-def numbered(rows: DataFrame, name: str) -> DataFrame:
+def numbered(rows: DataFrame, name: str, total: str | None = None) -> DataFrame:
     """Add the rows' numbers from 0 in their files, in order of ``block`` and ``at``.
 
+    A column ``total``, if named, gets the number of the file's rows.
+
     Rows are counted within each range and the counts added up over the ranges of a file, so no
     task puts a whole file in order.
     """
     in_range = Window.partitionBy("file", "block").orderBy("at")
     in_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy("file", "block").count().select(
-        "file", "block", F.coalesce(F.sum("count").over(in_file), F.lit(0)).alias("before"))
+        "file", "block", F.coalesce(F.sum("count").over(in_file), F.lit(0)).alias("before"),
+        *([F.sum("count").over(Window.partitionBy("file")).alias(total)] if total else []))
     return (rows.withColumn(name, F.row_number().over(in_range) - 1).join(before, ["file", "block"])
             .withColumn(name, F.col(name) + F.col("before")).drop("before"))
