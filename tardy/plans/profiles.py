@@ -13,7 +13,7 @@ from tardy.sources.tables import INCIDENT_COLUMNS, read_table
 
 def latest_versions(reports: DataFrame) -> DataFrame:
     """One row per ``report_id``: the one with the highest ``last_updated_on``, compared as text."""
-    others = [c for c in INCIDENT_COLUMNS if c != "report_id"]
+    others = [c for c in reports.columns if c not in ("report_id", "last_updated_on")]
     newest = F.max(F.struct("last_updated_on", *others)).alias("newest")
     return reports.groupBy("report_id").agg(newest).select(
         "report_id", *[F.col(f"newest.{c}") for c in others])
