@@ -12,22 +12,29 @@ it has read all files; ``--end`` first marks the feed as finished, which closes
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
-from tardy.plans import average_delay, csv_exports, feed, metrics, reconcile, top_reasons
+from tardy.plans import (average_delay, csv_exports, feed, incident_table, metrics, reconcile,
+                         stream_reports, top_reasons)
 from tardy.session import build_session
 from tardy.streaming import jobs as streams
+from tardy.streaming import reports
 
 JOBS = {
     "avg-delay-report": average_delay.run_avg_delay_report,
     "top-reasons-report": top_reasons.run_top_reasons_report,
     "csv-reports": csv_exports.run_csv_reports,
+    "csv-stream-reports": stream_reports.run_csv_to_stream_reports,
     "feed-lines": feed.run_feed_lines,
+    "load-exports": incident_table.run_load_exports,
     "reconcile": reconcile.run_reconcile,
     "throughput-export": metrics.run_throughput_series_export,
 }
 STREAMS = {
-    "avg-delay-stream": (streams.start_avg_delay_stream, "delay"),
-    "top-reasons-stream": (streams.start_top_reasons_stream, "reason"),
+    "avg-delay-stream": (partial(streams.start_avg_delay_stream, text=True), "delay"),
+    "top-reasons-stream": (partial(streams.start_top_reasons_stream, text=True), "reason"),
+    "window-averages-stream": (reports.start_window_averages, "delay"),
+    "window-rankings-stream": (reports.start_window_rankings, "reason"),
 }
 
 
@@ -49,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         start, stream = STREAMS[args.job]
         if args.end:
             streams.end_text_feed(spark, args.data, stream, args.size)
-        start(spark, args.data, args.out, args.checkpoint, args.size, text=True).awaitTermination()
+        start(spark, args.data, args.out, args.checkpoint, args.size).awaitTermination()
     finally:
         spark.stop()
 

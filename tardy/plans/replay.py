@@ -19,6 +19,7 @@ from tardy.operators.ranking import rankings_by_window
 from tardy.sources.feed import decode_reason_lines
 from tardy.sources.tables import read_table
 from tardy.streaming import lateness
+from tardy.streaming.reports import busiest_hours
 
 DAY, WEEK, MONTH = "24 hours", "7 days", "30 days"
 
@@ -57,6 +58,11 @@ def top_reasons_stream_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_reasons_stream(spark, data_dir, WEEK)
 
 
+def busiest_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final result of the streaming busiest-hour job: lines of closed hours never count."""
+    return busiest_hours(lateness.counted_delay_events(_lines(spark, data_dir), "1 hour"))
+
+
 def _as_report_file(lines: DataFrame, side: str) -> DataFrame:
     return lines.select(F.lit(0).cast("long").alias("pair_id"), F.lit(side).alias("side"),
                         F.lit("q2").alias("report"),
