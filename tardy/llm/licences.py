@@ -40,6 +40,16 @@ TAG_WORDS = "spdx license identifier"
 TAG = re.compile(r"SPDX-License-Identifier[ \t]*:", re.IGNORECASE)
 EXPRESSION_TOKEN = re.compile(
     r"[()]|(?:DocumentRef-[A-Za-z0-9.-]+:)?[A-Za-z0-9][A-Za-z0-9.+-]*", re.IGNORECASE)
+# Families of licence identifiers; a name is one of them, with or without a version and a variant.
+FAMILIES = (
+    "0BSD AFL AGPL Apache APSL Artistic Beerware BlueOak BSD BSL CC CC0 CDDL CECILL CPL ECL EFL EPL "
+    "EUPL FTL GFDL GPL HPND ICU IJG ISC JSON LGPL libpng LPPL MIT MPL MS-PL MS-RL MulanPSL NCSA "
+    "ODbL ODC-By OFL OpenSSL OSL PDDL PHP PostgreSQL PSF Python QPL Ruby SSPL TCL Unlicense UPL "
+    "Vim W3C WTFPL X11 Zlib ZPL").split()
+LICENCE_NAME = re.compile(
+    rf"(?:{'|'.join(map(re.escape, FAMILIES))})(?:-[a-z0-9.]+)*\+?|"
+    r"(?:DocumentRef-[a-z0-9.-]+:)?LicenseRef-[a-z0-9.-]+", re.IGNORECASE)
+EXCEPTION_NAME = re.compile(r"[a-z0-9.-]*exception[a-z0-9.-]*", re.IGNORECASE)
 # What may stand before a part of an expression: blanks, quotation marks and emphasis.
 EXPRESSION_GAP = re.compile(r"[ \t\"'`*]*")
 # How far a licence restricts reuse, from 0 (free) to 1 (no reuse), by the start of its name.
@@ -70,8 +80,9 @@ def restriction(name: str) -> float:
 def leading_expression(text: str, at: int = 0) -> str:
     """The longest well-formed expression that starts at ``at``, or an empty text.
 
-    It ends where no operator follows a complete operand, at other characters than those of
-    EXPRESSION_GAP, and at a full stop, which is left out.
+    It ends where no operator follows a complete operand, at names that are neither a licence nor,
+    after ``with``, an exception, at other characters than those of EXPRESSION_GAP, and at a full
+    stop, which is left out.
     """
     tokens: list[str] = []
     complete = depth = 0
@@ -89,6 +100,9 @@ def leading_expression(text: str, at: int = 0) -> str:
             depth -= 1
         elif (name.lower() in PRECEDENCE) == operand_next:
             break
+        elif operand_next and not (
+                EXCEPTION_NAME if tokens and tokens[-1].lower() == "with" else LICENCE_NAME).fullmatch(name):
+            break
         else:
             operand_next = not operand_next
         tokens.append(name)

@@ -89,6 +89,11 @@ def test_expressions(text, value):
     ("SPDX-License-Identifier: (MIT OR ISC) AND (BSD-3-Clause", "( MIT OR ISC )", "isc,mit"),
     ("SPDX-License-Identifier: MIT. Or SPDX-License-Identifier: ISC x", "MIT", "isc,mit"),
     ("SPDX-License-Identifier: */ int main", None, ""),
+    ("SPDX-License-Identifier: GPL-2.0 or later", "GPL-2.0", "gpl-2.0"),
+    ("SPDX-License-Identifier: MIT and is distributed", "MIT", "mit"),
+    ("SPDX-License-Identifier: tag is read", None, ""),
+    ("SPDX-License-Identifier: LicenseRef-Own-1 OR Apache-2.0 WITH LLVM-exception",
+     "LicenseRef-Own-1 OR Apache-2.0 WITH LLVM-exception", "apache-2.0,licenseref-own-1"),
     ("SPDX-License-Identifier:\nMIT", None, "")])
 def test_text_may_follow_an_expression(text, expression, labels):
     found = licences.scan_text(text, licences.build_automaton())
