@@ -1,9 +1,11 @@
 """Personal data in texts by weak supervision.
 
-Strict patterns always count. Further candidates (numbers that look like local phone numbers, card
-and phone numbers that run into a neighbouring number, long keys) are judged: a pattern, a gazetteer, a context and a shape labeler vote on every candidate of
-the corpus, expectation-maximisation estimates how reliable each labeler is from how they agree,
-and a logistic span classifier, trained on the resulting probabilities, decides.
+Strict patterns always count. Further candidates are judged: numbers that look like local phone
+numbers, card and phone numbers that run into a neighbouring number, keys and passwords, account and
+identity numbers, and the names and addresses that gazetteers and titles propose. A pattern, a
+gazetteer, a context and a shape labeler vote on every candidate of the corpus,
+expectation-maximisation estimates how reliable each labeler is from how they agree, and a logistic
+span classifier, trained on the resulting probabilities, decides.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tardy.llm.batches import (batch_of, ddl, documents, id_and_text, map_batches, slices_of,
                                texts_of, unpacked)
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "account", "identity", "name", "address")
 BASE_KINDS = KINDS[:4]
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,15 +37,43 @@ CARD_GROUP = 3
 DIGITS = re.compile(r"[0-9]+")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}")
+# A value given to a password or key by name.
+ASSIGNED = re.compile(r"[:=][ \t]*[\"']?([^\s\"',;<>]{6,})")
+SECRET_NAME = re.compile(r"(?:passw(?:or)?d|passwort|contraseña|mot de passe|pwd|secret|token|api[ _-]?key)"
+                         r"[\"']?[ \t]*\Z", re.IGNORECASE)
+ASSIGNMENT_END = re.compile(r"[:=][ \t]*[\"']?\Z")
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+# Two words with capitals; the first must be a title or a given name.
+NAME = re.compile(r"\b(?=([A-Z][a-zà-ÿ]+)\.? ([A-Z][a-zà-ÿ]+(?:[ -][A-Z][a-zà-ÿ]+)?))")
+ADDRESS = re.compile(
+    r"\b[0-9]{1,5}[a-z]?,? (?:[A-Z][a-z]+ ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard"
+    r"|Blvd|Court|Ct|Square|Way)\b|\b[A-ZÄÖÜ][a-zäöüß]+(?:straße|strasse|str\.|weg|platz|gasse|allee) [0-9]+"
+    r"|\b[0-9]{1,4},? (?:rue|avenue|boulevard|place|chemin) (?:de |du |des |la |l')*[A-ZÀ-Ü][a-zà-ÿ]+"
+    r"|\b(?:Calle|Avenida|Plaza|Paseo) (?:de |del |la |los )*[A-ZÀ-Ü][a-zà-ÿ]+,? [0-9]+")
 
 # Gazetteers: common top-level domains, first digits of card issuers, prefixes of access keys.
 DOMAIN_ENDS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu"}
 CARD_STARTS = ("34", "36", "37", "38", "4", "51", "52", "53", "54", "55", "6011", "65")
 KEY_STARTS = ("sk", "pk", "ghp", "gho", "AKIA", "xox", "eyJ")
+ACCOUNT_COUNTRIES = set("AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IT LT LU LV MT NL NO PL PT RO "
+                        "SE SI SK TR".split())
+TITLES = set("Mr Mrs Ms Miss Dr Prof Sir Madame Monsieur Herr Frau Señor Señora".split())
+GIVEN_NAMES = set((
+    "James Mary John Patricia Robert Jennifer Michael Linda William Elizabeth David Barbara Richard Susan "
+    "Joseph Jessica Thomas Sarah Charles Karen Christopher Nancy Daniel Lisa Matthew Margaret Anthony "
+    "Betty Mark Sandra Steven Ashley Paul Kimberly Andrew Emily Joshua Donna Kenneth Michelle Kevin Carol "
+    "Brian Amanda George Melissa Edward Deborah Jean Marie Pierre Nathalie Philippe Isabelle Nicolas "
+    "Catherine Laurent Sylvie Peter Ursula Wolfgang Monika Hans Petra Klaus Sabine Stefan Renate Andreas "
+    "Helga Antonio Carmen José María Manuel Francisco Dolores Juan Pilar Javier Teresa Carlos Ana Luis "
+    "Laura Anna Maria Sofia Elena Ivan Olga Ahmed Fatima Mohammed Aisha Wei Yuki Raj Priya").split())
+PLACES = re.compile(r"London|Paris|Berlin|Madrid|New York|Chicago|Boston|Houston|Hamburg|München|Lyon|Sevilla"
+                    r"|Vienna|Wien|Zürich|Dublin|Toronto|Sydney|\b[A-Z]{2} [0-9]{5}\b|\b[0-9]{5} [A-ZÀ-Ü]")
 PRIVATE_NETWORKS = ("10.", "127.", "192.168.", "0.", "255.")
 # Words shortly before a span that speak for and against personal data.
 CUES = re.compile(r"mail|contact|call|phone|tel|fax|mobile|host|address|card|visa|pay|token|key"
-                  r"|secret|passw|api", re.IGNORECASE)
+                  r"|secret|passw|api|\bname|signed|regards|sincerely|lives at|resid|ssn|social sec|iban"
+                  r"|account", re.IGNORECASE)
 COUNTER_CUES = re.compile(r"version|isbn|issn|doi|order|page|commit|sha|hash|id\b", re.IGNORECASE)
 CONTEXT_CHARS = 30
 PATTERN_COLUMNS = {"pattern": "string", "n": "bigint"}
@@ -158,14 +188,28 @@ def numbers_within(text: str) -> list[Span]:
     return spans
 
 
+def valid_account(text: str) -> bool:
+    """Whether an international account number's check digits fit."""
+    number = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
 def further_candidates(text: str, base: list[Span]) -> list[Span]:
     """Candidates that strict patterns miss and that overlap none of their spans."""
-    if not DIGIT.search(text):
-        return []
-    found = numbers_within(text)
-    found += [(m.start(), 3, m.end()) for m in LOCAL_PHONE.finditer(text)]
-    found += [(m.start(), 4, m.end()) for m in SECRET.finditer(text)
-              if DIGIT.search(m.group()) and re.search("[A-Za-z]", m.group())]
+    found = []
+    if ":" in text or "=" in text:
+        found += [(m.start(1), 4, m.end(1)) for m in ASSIGNED.finditer(text)
+                  if SECRET_NAME.search(text, max(0, m.start() - CONTEXT_CHARS), m.start())]
+    found += [(m.start(2) if m[1] in TITLES else m.start(), 7, m.end(2)) for m in NAME.finditer(text)
+              if m[1] in TITLES or m[1] in GIVEN_NAMES]
+    if DIGIT.search(text):
+        found += numbers_within(text)
+        found += [(m.start(), 3, m.end()) for m in LOCAL_PHONE.finditer(text)]
+        found += [(m.start(), 4, m.end()) for m in SECRET.finditer(text)
+                  if DIGIT.search(m.group()) and re.search("[A-Za-z]", m.group())]
+        found += [(m.start(), 5, m.end()) for m in ACCOUNT.finditer(text) if valid_account(m.group())]
+        found += [(m.start(), 6, m.end()) for m in IDENTITY.finditer(text)]
+        found += [(m.start(), 8, m.end()) for m in ADDRESS.finditer(text)]
     free, taken, i = [], 0, 0
     for start, kind, end in sorted(found):
         while i < len(base) and base[i][0] < end:
@@ -186,13 +230,21 @@ def votes(text: str, span: Span, strict: bool) -> str:
                  1: False if value.startswith(PRIVATE_NETWORKS) else None,
                  2: digits.startswith(CARD_STARTS),
                  3: False if digits.startswith("000") else None,
-                 4: value.startswith(KEY_STARTS) or None}[kind]
+                 4: value.startswith(KEY_STARTS) or None,
+                 5: value[:2] in ACCOUNT_COUNTRIES,
+                 6: not value.startswith(("000", "666", "9")) and "-00-" not in value,
+                 7: value.split(" ")[0] in GIVEN_NAMES or None,
+                 8: bool(PLACES.search(text, end, end + CONTEXT_CHARS)) or None}[kind]
     before = text[max(0, start - CONTEXT_CHARS):start]
-    context = True if CUES.search(before) else False if COUNTER_CUES.search(before) else None
+    titled = kind == 7 and before.rstrip(". ").rpartition(" ")[2] in TITLES
+    context = True if titled or CUES.search(before) else False if COUNTER_CUES.search(before) else None
+    assigned = kind == 4 and bool(context) and ASSIGNMENT_END.search(before) is not None
     shape = len(set(value)) >= 6 if kind != 1 else None
     # Cards and phone numbers cut out of longer chains have passed the strict patterns' checks.
-    pattern = (strict or kind == 2 or (kind == 3 and value.startswith("+"))
+    pattern = (strict or kind in (2, 5, 6, 8) or titled or assigned or (kind == 3 and value.startswith("+"))
                or (kind == 4 and bool(re.fullmatch("[0-9a-f]{32,}", value))))
+    if kind == 7 and not pattern:
+        pattern = None  # no title is no sign against a name
     given = (pattern, gazetteer, context, shape)
     marks = "".join("-" if v is None else str(int(v)) for v in given)
     return f"{kind}{marks}{min(3, len(value) // 12)}"
@@ -262,7 +314,7 @@ class SpanClassifier:
 def train_classifier(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
     """Learn from the votes on every candidate of all texts.
 
-    Only the counts of distinct vote patterns, at most 5 * 3**4 * 4, reach the driver.
+    Only the counts of distinct vote patterns, at most 9 * 3**4 * 4, reach the driver.
     """
     def run(batches):
         for batch in (part for whole in batches for part in slices_of(whole, 0)):

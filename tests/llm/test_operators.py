@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -277,6 +278,27 @@ def test_search_matches_brute_force(spark, sizes):
     assert found.count() == len(expected)
 
 
+def test_names_addresses_and_identity_numbers_are_found(spark):
+    """All persons, places and numbers are made up for the test."""
+    marked = ["Signed by [name:Mary Walton], today.", "Ask Mr. [name:Oddfellow Grimes] about it.",
+              "He lives at [address:12 Old Mill Road], Boston.", "Praxis in der [address:Lindenstraße 5], 10969 Berlin",
+              "SSN [identity:123-45-6789] on file", "IBAN [account:DE89 3704 0044 0532 0130 00] please",
+              'password: [secret:hunter2!x]', "The River Stone was cold. May Day came. Version 123-456.",
+              "Old Mill Road has no number. DE00 3704 0044 0532 0130 00", "Great Britain, New Zealand and the Black Sea"]
+    texts, want = [], []
+    for line in marked:
+        spans, text = [], line
+        while found := re.search(r"\[(\w+):(.*?)\]", text):
+            spans.append(f"{found[1]}:{found.start()}:{found.start() + len(found[2])}")
+            text = text[:found.start()] + found[2] + text[found.end():]
+        texts.append(text)
+        want.append(",".join(spans))
+    docs = spark.createDataFrame(list(enumerate(texts * 5)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(
+        docs, personal_data.train_classifier(docs)).collect()}
+    assert [found[i] for i in range(len(texts))] == want
+
+
 def test_search_without_rows_or_queries(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert vector_search.search(empty, F.col("vec_id") % 2 == 0).count() == 0
