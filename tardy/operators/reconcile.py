@@ -14,11 +14,17 @@ two bounded arrays.  A key hit by many repeated lines only feeds a streaming
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions.numbers import parse_decimal
 
+# A relative tolerance, or whether an expected and an actual value agree.
+ValueRule = float | Callable[[Column, Column], Column]
+
 EXPECTED, ACTUAL = "expected", "actual"
 DEFAULT_MARKERS = {"q2": ("AM", "PM")}
 
@@ -42,7 +48,7 @@ def parse_report_lines(lines: DataFrame, sep: str = ",",
     holds ``(grp, fields)`` of groups with an odd number of fields.
     """
     markers = DEFAULT_MARKERS if markers is None else markers
-    fields = F.split(F.col("line"), sep, -1)
+    fields = F.split(F.col("line"), re.escape(sep), -1)
     indexed = F.transform(fields, lambda f, i: F.struct(i.alias("pos"), f.alias("val")))
     items = F.filter(indexed, lambda x: (x["pos"] > 0) & (x["val"] != ""))
     report = F.col("report")
@@ -183,14 +189,16 @@ def _finding(kind: str, grp: Column | None = None, key: Column | None = None,
                     (copies if copies is not None else F.lit(1)).cast("long").alias("copies"))
 
 
-def _values_differ(e: Column, a: Column, tol: float) -> Column:
+def _values_differ(e: Column, a: Column, tol: ValueRule) -> Column:
+    if callable(tol):
+        return ~F.coalesce(tol(e, a), F.lit(False))
     en, an = parse_decimal(e), parse_decimal(a)
     numeric = en.isNotNull() & an.isNotNull()
     return F.when(numeric, F.abs(en - an) > F.lit(tol) * F.greatest(F.abs(en), F.abs(an))) \
         .otherwise(~e.eqNullSafe(a))
 
 
-def _differences(tol: float) -> Column:
+def _differences(tol: ValueRule) -> Column:
     """Array of what differs between both sides of a row key.
 
     A row on one side only gives one row-level finding; within common rows a
@@ -240,7 +248,7 @@ def _has_lines() -> Column:
     return (F.col("e_lines") > 0) | (F.col("a_lines") > 0)
 
 
-def row_findings(rows: DataFrame, tol: float = 1e-9) -> DataFrame:
+def row_findings(rows: DataFrame, tol: ValueRule = 1e-9) -> DataFrame:
     """What differs between both sides: ``pair_id, row_key, finding, grp, key, ...``."""
     found = rows.filter(_has_lines()).select("pair_id", "row_key", _differences(tol).alias("_found"))
     return unnest(found, ["pair_id", "row_key"], "_found")
@@ -253,24 +261,31 @@ FINDING_COLUMNS = ("pair_id", "finding", "side", "row_key", "grp", "key", "expec
 COPIES_PER_ARRAY = 1000
 
 
-def reconcile(parsed: DataFrame, tol: float = 1e-9) -> DataFrame:
+def reconcile(parsed: DataFrame, tol: ValueRule = 1e-9, row_keys: bool = True) -> DataFrame:
     """Every finding once, at its highest level, plus malformed groups and repeated rows.
 
     All kinds are gathered in one array per row key, so the report lines are parsed and shuffled
     once.  Findings that repeat are counted there and written out in small runs afterwards, so a
     key on very many lines builds no long array.
+
+    ``tol`` is a relative tolerance for numbers or the caller's own rule: it takes the expected and the
+    actual value as text columns and says whether they agree. Without ``row_keys``, rows that only one
+    side has are no findings.
     """
     found = compare_rows(parsed).filter(_has_lines()).select(
         "pair_id", "row_key", F.concat(_differences(tol), _line_faults()).alias("_found"))
     last = F.col("copies") - 1
-    runs = unnest(found, ["pair_id", "row_key"], "_found").withColumn("_from", F.explode(
+    runs = unnest(found, ["pair_id", "row_key"], "_found")
+    if not row_keys:
+        runs = runs.filter(~F.col("finding").isin("missing_row", "extra_row"))
+    runs = runs.withColumn("_from", F.explode(
         F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_PER_ARRAY).cast("long"))))
     copies = runs.withColumn("_copy", F.explode(F.sequence(
         "_from", F.least(F.col("_from") + (COPIES_PER_ARRAY - 1), last))))
     return copies.select(*FINDING_COLUMNS)
 
 
-def summary(parsed: DataFrame, tol: float = 1e-9) -> DataFrame:
+def summary(parsed: DataFrame, tol: ValueRule = 1e-9) -> DataFrame:
     """Per pair: findings and rows compared, including pairs without findings."""
     rows = compare_rows(parsed).select(
         "pair_id", "e_lines", "a_lines",

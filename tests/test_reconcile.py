@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tardy.operators import reconcile as rec
 
 
@@ -37,6 +39,19 @@ def test_six_findings_each_reported_once(spark):
     ])
 
 
+def test_the_caller_decides_which_values_agree(spark):
+    rows = [(1, "expected", "q1", 1, "d|A|10|B|5"), (1, "actual", "q1", 1, "d|A|12|B|9"),
+            (1, "actual", "q1", 2, "e|A|1")]
+    parsed = rec.parse_report_lines(_files(spark, rows), sep="|")
+
+    def near(expected, actual):
+        return F.abs(expected.cast("double") - actual.cast("double")) <= 2
+
+    found = rec.reconcile(parsed, near, row_keys=False).collect()
+    assert [(r.finding, r.key) for r in found] == [("value_mismatch", "B")]
+    assert len(rec.reconcile(parsed, near).collect()) == 2
+
+
 def test_same_value_elsewhere_flags_ties(spark):
     parsed = rec.parse_report_lines(_files(spark, EXAMPLE))
     flags = {r.key: r.same_value_elsewhere
