@@ -296,3 +296,39 @@ def summary(parsed: DataFrame, tol: ValueRule = 1e-9) -> DataFrame:
         F.sum(F.when(_has_lines(), errors).otherwise(0)).alias("errors"),
         F.count_if(has_e & has_a).alias("common_rows"),
         F.count_if(has_e).alias("expected_rows"), F.count_if(has_a).alias("actual_rows"))
+
+
+def beyond_one_percent(expected: Column, actual: Column) -> Column:
+    """Whether numbers differ by over one percent of the larger one, or other texts at all."""
+    return _values_differ(expected, actual, 0.01)
+
+
+def acceptance(parsed: DataFrame, differs: Callable[[Column, Column], Column] = beyond_one_percent,
+               check_rows: bool = False) -> DataFrame:
+    """Whether each pair's actual file may replace the expected one, with the entries behind it.
+
+    An entry is a value under its row key, group and key. ``differs`` takes the expected and the actual
+    value as text columns. Row keys that only one file has count only with ``check_rows``. Files
+    without a common entry are not accepted.
+    """
+    rows = compare_rows(parsed).select("pair_id", "e_lines", "a_lines", *[
+        F.coalesce(F.transform(c, lambda p: F.struct(F.struct(p["grp"], p["key"]).alias("at"), p["value"].alias("value"))),
+                   F.array()).alias(c) for c in ("e_pairs", "a_pairs")])
+    e, a = F.col("e_pairs"), F.col("a_pairs")
+    both = F.transform(e, lambda p: F.struct(p["value"].alias("e"), F.get(
+        F.filter(a, lambda q: q["at"].eqNullSafe(p["at"])), 0).alias("found")))
+    # The generator keeps the matched values a column of their own, so that they are looked up once.
+    rows = rows.select("*", F.inline_outer(F.array(F.struct(
+        F.filter(both, lambda m: m["found"].isNotNull()).alias("both")))))
+    counted = F.lit(check_rows) | (F.col("e_lines") > 0) & (F.col("a_lines") > 0)
+
+    def total(n: Column) -> Column:
+        return F.sum(F.when(counted, n).otherwise(0)).cast("bigint")
+
+    common = F.size("both")
+    wrong = F.filter("both", lambda m: F.coalesce(differs(m["e"], m["found"]["value"]), F.lit(True)))
+    found = rows.groupBy("pair_id").agg(
+        total(common).alias("compared"), total(F.size(wrong)).alias("differing"),
+        total(F.size(e) - common).alias("missing"), total(F.size(a) - common).alias("extra"))
+    return found.withColumn("accepted", (F.col("compared") > 0)
+                            & (F.col("differing") + F.col("missing") + F.col("extra") == 0))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.operators import series as ops
+from tardy.operators.throughput import operator_throughput
 from tardy.sources import metric_logs as logs
 from tardy.sources.sinks import write_series
 from tardy.sources.tables import read_table
@@ -24,6 +25,20 @@ def metric_log_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_points(read_table(spark, data_dir, "metric_logs"))
 
 
+def throughput_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that each operator read and wrote, over all of its raw logs."""
+    table = read_table(spark, data_dir, "metric_logs")
+    return operator_throughput(logs.log_headers(table).withColumnRenamed("log_id", "log"),
+                               logs.log_points(table).withColumnRenamed("log_id", "log"))
+
+
+def throughput_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`throughput_by_operator`, for the log files at ``path``, of any size."""
+    return operator_throughput(
+        logs.log_file_headers(spark, path).withColumnRenamed("file", "log"),
+        logs.log_file_points(spark, path).withColumnRenamed("file", "log"))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_table(spark, data_dir, "metric_polls", "poll_id", "source", "polled_at", "samples")
     return logs.poll_points(polls)

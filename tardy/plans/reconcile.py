@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardy.operators import reconcile as ops
@@ -73,6 +75,13 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.summary(_parsed(spark, data_dir))
 
 
+def accept_reports(spark: SparkSession, data_dir: str,
+                   differs: Callable[[Column, Column], Column] = ops.beyond_one_percent,
+                   check_rows: bool = False) -> DataFrame:
+    """Per report pair, whether the new file may replace the old one by the caller's rule ``differs``."""
+    return ops.acceptance(_parsed(spark, data_dir), differs, check_rows)
+
+
 def run_reconcile(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the findings and the per-pair summary as tables."""
     write_table(reconcile_reports(spark, data_dir), f"{out_dir}/findings")

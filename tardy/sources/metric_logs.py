@@ -151,6 +151,18 @@ def log_file_points(spark: SparkSession, path: str) -> DataFrame:
             .select("file", "name", F.col("seq").cast("int").alias("seq"), "metric_id", "ts_s", "value"))
 
 
+def log_file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file, file_name, name`` for each log file at ``path``, those without text included."""
+    starts = read_ranges(spark, path, POLL_END).where("block = 0").groupBy("file").agg(
+        F.min_by("text", "at").alias("text"))
+    # Only the files' names are read here, not their content.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("file"), file_name.alias("file_name"))
+    return files.join(starts, "file", "left").select(
+        "file", "file_name", F.coalesce(log_name(F.col("text")), F.lit(MISSING_NAME)).alias("name"))
+
+
 def poll_points(polls: DataFrame) -> DataFrame:
     """``poll_id, sample_no, source, metric_id, ts_s, value`` from polls already split into rows.
 

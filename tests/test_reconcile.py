@@ -106,3 +106,43 @@ def test_report_lines_are_read_and_shuffled_once(spark, data_root):
     for job, shuffles in ((reconcile.reconcile_reports, 1), (reconcile.reconcile_summary, 2)):
         plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan") == 1 and plan.count("Exchange ") == shuffles, plan
+
+
+def _acceptance(spark, rows, **rule):
+    return {r.pair_id: tuple(r)[1:] for r in
+            rec.acceptance(rec.parse_report_lines(_files(spark, rows)), **rule).collect()}
+
+
+def test_new_files_are_accepted_by_the_callers_rule(spark):
+    # Report files made up for the test.
+    close = [(2, "expected", "q1", 1, "d,a,100,b,x"), (2, "expected", "q1", 2, "e,a,1"),
+             (2, "actual", "q1", 1, "d,b,x,a,100.9")]
+    blank = [(3, "expected", "q1", 1, ""), (3, "actual", "q1", 1, "")]
+    rows = EXAMPLE + close + blank
+    assert _acceptance(spark, rows) == {
+        1: (1, 1, 2, 1, False), 2: (2, 0, 0, 0, True), 3: (0, 0, 0, 0, False)}
+    assert _acceptance(spark, rows, check_rows=True) == {
+        1: (1, 1, 3, 2, False), 2: (2, 0, 1, 0, False), 3: (0, 0, 0, 0, False)}
+    assert _acceptance(spark, close, differs=lambda e, a: e != a)[2] == (2, 1, 0, 0, False)
+
+
+def test_acceptance_counts_match_plain_python(spark, data_root):
+    from tardy.plans import reconcile as jobs
+
+    for folder in ("sf0.001", "odd"):
+        data = f"{data_root}/{folder}"
+        sides, latest = {}, {}
+        for r in jobs.report_pairs(spark, data).orderBy("line_no", "pos").collect():
+            sides.setdefault((r.pair_id, r.side), {}).setdefault(r.row_key, {}).setdefault(r.line_no, {})[
+                r.grp, r.key] = r.value
+        for r in jobs._parsed(spark, data).where("NOT blank").collect():
+            key = r.pair_id, r.side, r.row_key
+            latest[key] = max(latest.get(key, r.line_no), r.line_no)
+        for pair, *counts, accepted in jobs.accept_reports(spark, data).collect():
+            e, a = ({(row, *at): value for (p, s, row), no in latest.items() if (p, s) == (pair, side)
+                     and (pair, other, row) in latest
+                     for at, value in sides.get((pair, side), {}).get(row, {}).get(no, {}).items()}
+                    for side, other in (("expected", "actual"), ("actual", "expected")))
+            assert [counts[0], *counts[2:]] == [len(e.keys() & a.keys()), len(e.keys() - a.keys()),
+                                                len(a.keys() - e.keys())]
+            assert accepted == (counts[0] > 0 and not any(counts[1:]))
