@@ -28,11 +28,11 @@ def _before(*keys: str, order: str) -> Window:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def uncovered_spans(spans: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
-    """``boro, start, stop``: the part of each bus's span that no earlier span of the bus covers.
+def with_uncovered_part(spans: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """``boro, start, stop`` and ``opens``: from where no earlier span of the same bus covers this one.
 
-    ``spans`` holds ``boro, bus_no, start, stop`` in milliseconds. The parts are disjoint and cover the
-    same moments. Spans are put in order within buckets of days, and one row per bucket tells later
+    ``spans`` holds ``boro, bus_no, start, stop`` in milliseconds. The parts from
+    ``opens`` to ``stop``, where that is later, are disjoint and cover the same moments. Spans are put in order within buckets of days, and one row per bucket tells later
     ones how far the bus is covered, so a busy bus never has to fit in one task.
     """
     keys = ["boro", "bus_no", "bucket"]
@@ -41,8 +41,7 @@ def uncovered_spans(spans: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFra
         *keys, F.max("reach").over(_before("boro", "bus_no", order="bucket")).alias("carried"))
     inside = F.max("stop").over(_before(*keys, order="start"))
     return (spans.withColumn("inside", inside).join(reach, keys)
-            .select("boro", F.greatest("start", "inside", "carried").alias("start"), "stop")
-            .where("start < stop"))
+            .select("boro", "start", "stop", F.greatest("start", "inside", "carried").alias("opens")))
 
 
 def peaks_by_day(reports: DataFrame) -> DataFrame:
@@ -55,14 +54,15 @@ def peaks_by_day(reports: DataFrame) -> DataFrame:
     # No timestamp lies beyond this limit, so it shortens no delay.
     length = F.least(F.round(F.col("delay_min") * 60_000), F.lit(float(MAX_EPOCH_MS))).cast("bigint")
     spans = reports.select("boro", "bus_no", start.alias("start"), (start + length).alias("stop"))
-    late = uncovered_spans(spans)
-    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    changes = (spans.select("boro", F.col("start").alias("ms"), none.alias("change"), one.alias("reports"))
-               .union(late.select("boro", "start", one, none)).union(late.select("boro", "stop", -one, none)))
+    late = F.when(F.col("opens") < F.col("stop"), 1).otherwise(0)
+    changes = with_uncovered_part(spans).select("boro", F.inline_outer(F.array(*[
+        F.struct(ms.alias("ms"), change.cast("bigint").alias("change"), F.lit(n).alias("reports"))
+        for ms, change, n in ((F.col("start"), F.lit(0), 1), (F.col("opens"), late, 0),
+                                    (F.col("stop"), -late, 0))])))
     moments = (changes.groupBy("boro", "ms").agg(F.sum("change").alias("change"), F.sum("reports").alias("reports"))
                .withColumn("day", F.floor(F.col("ms") / MS_PER_DAY)))
     days = moments.groupBy("boro", "day").agg(F.sum("change").alias("change")).select(
-        "boro", "day", F.coalesce(F.sum("change").over(_before("boro", order="day")), none).alias("carried"))
+        "boro", "day", F.coalesce(F.sum("change").over(_before("boro", order="day")), F.lit(0)).alias("carried"))
     in_day = Window.partitionBy("boro", "day").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
     counted = moments.withColumn("buses", F.sum("change").over(in_day)).where("reports > 0").join(days, ["boro", "day"])
     peak = F.max(F.struct((F.col("buses") + F.col("carried")).alias("buses"), (-F.col("ms")).alias("ms")))

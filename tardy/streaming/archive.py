@@ -43,7 +43,9 @@ def _add_files(lines: DataFrame, archive_dir: str, source: str | None = None,
                batch_id: int | None = None) -> DataFrame:
     """Write lines with ``part`` to new files, one per stream, day and part; returns their log rows."""
     run = uuid.uuid4().hex
-    (lines.repartition(*GROUP, "part").write.partitionBy(*GROUP, "part")
+    # With a given number, small partitions are not joined into one task that writes all files in turn.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (lines.repartition(tasks, *GROUP, "part").write.partitionBy(*GROUP, "part")
      .parquet(f"{archive_dir}/data/run={run}"))
     written = (lines.sparkSession.read.schema(FILE_SCHEMA).option("basePath", f"{archive_dir}/data")
                .parquet(f"{archive_dir}/data/run={run}"))
