@@ -15,12 +15,13 @@ import argparse
 from functools import partial
 
 from tardy.plans import (average_delay, csv_exports, feed, incident_table, metrics, reconcile,
-                         stream_reports, top_reasons)
+                         stream_reports, top_reasons, versions)
 from tardy.session import build_session
 from tardy.streaming import jobs as streams
-from tardy.streaming import reports
+from tardy.streaming import archive, reports
 
 JOBS = {
+    "archive-feed": archive.run_archive,
     "avg-delay-report": average_delay.run_avg_delay_report,
     "top-reasons-report": top_reasons.run_top_reasons_report,
     "csv-reports": csv_exports.run_csv_reports,
@@ -28,6 +29,7 @@ JOBS = {
     "feed-lines": feed.run_feed_lines,
     "load-exports": incident_table.run_load_exports,
     "reconcile": reconcile.run_reconcile,
+    "report-versions": versions.run_version_history,
     "throughput-export": metrics.run_throughput_series_export,
 }
 STREAMS = {

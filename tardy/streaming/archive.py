@@ -145,6 +145,12 @@ def start_archive(spark: SparkSession, source_dir: str, archive_dir: str, checkp
             .trigger(availableNow=True).start())
 
 
+def run_archive(spark: SparkSession, source_dir: str, archive_dir: str, max_bytes: int = MAX_BYTES) -> None:
+    """Archive the feed files that are new since the last run, then merge small files."""
+    start_archive(spark, source_dir, archive_dir, max_bytes=max_bytes).awaitTermination()
+    merge_files(spark, archive_dir, max_bytes)
+
+
 def archived_days(spark: SparkSession, archive_dir: str) -> DataFrame:
     """What the archive holds of each stream and event day, and in how many files."""
     return read_archive(spark, archive_dir).groupBy(*GROUP).agg(
@@ -161,7 +167,5 @@ def archive_feed(spark: SparkSession, data_dir: str, archive_dir: str | None = N
     """
     archive_dir = archive_dir or f"{checkpoint_root(spark).rstrip('/')}/archive-{uuid.uuid4().hex}"
     # As a pattern, the path may name a single file as well as a folder.
-    start_archive(spark, f"{data_dir.rstrip('/')}/event_lines.parquet*", archive_dir,
-                  max_bytes=max_bytes).awaitTermination()
-    merge_files(spark, archive_dir, max_bytes)
+    run_archive(spark, f"{data_dir.rstrip('/')}/event_lines.parquet*", archive_dir, max_bytes)
     return archived_days(spark, archive_dir)
